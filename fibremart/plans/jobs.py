@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fibremart import DEFAULT_AS_OF
 from fibremart.operators import dimensions as dims
 from fibremart.operators import facts
-from fibremart.operators import marts
-from fibremart.sources.tables import Sources
+from fibremart.operators import analyses, marts
+from fibremart.sources.tables import Sources, read_in_stored_order
 
 
 # ---- dimensions -------------------------------------------------------------------------------
@@ -110,3 +110,107 @@ def fact_customer_satisfaction(spark: SparkSession, source_dir: str, as_of: date
 def fact_churn_analysis(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     src = Sources(spark, source_dir)
     return marts.fact_churn_analysis(src["abonnements"], src["forfaits"], as_of)
+
+
+# ---- analyses ---------------------------------------------------------------------------------
+
+def monthly_renewal_rate(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return analyses.monthly_renewal_rate(Sources(spark, source_dir)["abonnements"], as_of)
+
+
+def installation_business_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analyses.installation_business_delay(src["soumissions"], src["installations"])
+
+
+def satisfaction_by_box_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analyses.satisfaction_by_box_model(src["feedback"], src["boxes"])
+
+
+def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analyses.load_summary(
+        src["agents"], src["techniciens"], src["abonnes"], src["installations"], src["abonnements"],
+        src["paiements"], src["feedback"], src["boxes"],
+    )
+
+
+def monthly_new_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.monthly_new_clients(Sources(spark, source_dir)["abonnes"])
+
+
+def active_subscriptions(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return analyses.active_subscriptions(Sources(spark, source_dir)["abonnements"], as_of)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return analyses.cohort_retention(Sources(spark, source_dir)["abonnements"], as_of)
+
+
+def subscription_tenure_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.subscription_tenure_spells(Sources(spark, source_dir)["abonnements"])
+
+
+def customer_status_history(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return analyses.customer_status_history(Sources(spark, source_dir)["abonnements"], as_of)
+
+
+def plan_change_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analyses.plan_change_flows(src["abonnements"], src["forfaits"])
+
+
+def billing_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analyses.billing_reconciliation(src["abonnements"], src["forfaits"], src["paiements"])
+
+
+def unpaid_periods(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analyses.unpaid_periods(src["abonnements"], src["paiements"], as_of)
+
+
+def installation_backlog(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analyses.installation_backlog(src["soumissions"], src["installations"], as_of)
+
+
+def failed_payment_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.failed_payment_recovery(Sources(spark, source_dir)["paiements"])
+
+
+def deduplicate_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.deduplicate_payments(read_in_stored_order(spark, source_dir, "paiements"))
+
+
+def monthly_kpi_scorecard(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analyses.monthly_kpi_scorecard(
+        src["abonnes"], src["paiements"], src["abonnements"], src["forfaits"], src["installations"], src["feedback"],
+        as_of,
+    )
+
+
+def zone_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analyses.zone_performance(
+        src["abonnes"], src["paiements"], src["soumissions"], src["installations"], src["feedback"]
+    )
+
+
+def agent_scorecard(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analyses.agent_scorecard(src["agents"], src["abonnes"], src["abonnements"], src["paiements"], as_of)
+
+
+def box_model_experience(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analyses.box_model_experience(src["boxes"], src["feedback"], src["abonnements"], as_of)
+
+
+def client_360(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analyses.client_360(
+        src["abonnes"], src["paiements"], src["abonnements"], src["forfaits"], src["boxes"], src["feedback"], as_of
+    )

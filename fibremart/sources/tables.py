@@ -59,3 +59,17 @@ RAW_MODELS = {
     "raw_payments": "paiements",
     "raw_feedback": "feedback",
 }
+
+
+def read_in_stored_order(spark: SparkSession, source_dir: str, table: str, order_col: str = "stored_order") -> DataFrame:
+    """Read a landed table with a ``order_col`` column giving each row's stored position.
+
+    The position is (file path, row index within the file), so within one landed folder files
+    order by name and rows by their place in the file.
+    """
+    from pyspark.sql import functions as F
+
+    df = read_source(spark, source_dir, table)
+    return df.select(
+        "*", F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias(order_col)
+    )
