@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fibremart import DEFAULT_AS_OF
 from fibremart.operators import dimensions as dims
 from fibremart.operators import facts
-from fibremart.operators import analyses, marts
+from fibremart.operators import analyses, marts, quality
+from fibremart.plans import loads, warehouse
+from fibremart.session import new_run_dir
 from fibremart.sources.tables import Sources, read_in_stored_order
 
 
@@ -214,3 +216,115 @@ def client_360(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
     return analyses.client_360(
         src["abonnes"], src["paiements"], src["abonnements"], src["forfaits"], src["boxes"], src["feedback"], as_of
     )
+
+
+# ---- data quality -----------------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_not_null(Sources(spark, source_dir).all())
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_unique(Sources(spark, source_dir).all())
+
+
+def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_relationships(Sources(spark, source_dir).all())
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_accepted_values(Sources(spark, source_dir).all())
+
+
+def check_accepted_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_accepted_range(Sources(spark, source_dir).all())
+
+
+def quality_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every declared test in one job and write the report table; returns the written report."""
+    report = quality.quality_report(Sources(spark, source_dir).all())
+    path = out_dir or new_run_dir(spark, "quality_report")
+    report.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def audit_installation_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return quality.audit_installation_dates(src["soumissions"], src["installations"])
+
+
+def audit_subscription_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_subscription_durations(Sources(spark, source_dir)["abonnements"])
+
+
+def audit_payment_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return quality.audit_payment_amounts(src["paiements"], src["abonnements"], src["forfaits"])
+
+
+def audit_staff_hire_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return quality.audit_staff_hire_dates(
+        src["abonnes"], src["agents"], src["installation_techniciens"], src["installations"], src["soumissions"],
+        src["techniciens"],
+    )
+
+
+def conform_source(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Conform every landed table: write conformed rows per table and the quarantine; return the quarantine."""
+    return loads.conform_sources(spark, Sources(spark, source_dir).all(), out_dir or new_run_dir(spark, "conform"))
+
+
+def kpi_threshold_alerts(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, bounds=quality.DEFAULT_INSTALLATION_BOUNDS
+) -> DataFrame:
+    mart = marts.fact_installation_efficiency(Sources(spark, source_dir)["installations"], as_of)
+    return quality.kpi_threshold_alerts(mart, "installation_month", bounds)
+
+
+# ---- loads and warehouse builds ---------------------------------------------------------------
+
+def load_sources(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the landed tables into a source store (a fresh one unless ``store_dir`` is given)."""
+    return loads.load_sources(spark, Sources(spark, source_dir).all(), store_dir or new_run_dir(spark, "store"))
+
+
+def materialize_warehouse(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Full refresh of all 31 models into a warehouse folder (a fresh one unless given)."""
+    return warehouse.materialize_warehouse(
+        spark, Sources(spark, source_dir).all(), warehouse_dir or new_run_dir(spark, "warehouse"), as_of
+    )
+
+
+def write_by_month(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write the payment and subscription facts partitioned by month; rows per partition."""
+    src = Sources(spark, source_dir)
+    out = out_dir or new_run_dir(spark, "by_month")
+    pay = facts.fact_payments(src["paiements"], as_of)
+    subs = facts.fact_subscriptions(src["abonnements"], src["forfaits"], as_of)
+    warehouse.write_partitioned(pay, f"{out}/fact_payments", "payment_ym")
+    warehouse.write_partitioned(subs, f"{out}/fact_subscriptions", "start_ym")
+    return warehouse.partition_counts(spark, f"{out}/fact_payments", pay.schema, "payment_ym", "fact_payments", "ym").unionByName(
+        warehouse.partition_counts(spark, f"{out}/fact_subscriptions", subs.schema, "start_ym", "fact_subscriptions", "ym")
+    )
+
+
+def write_by_zone(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write the subscriber dimension and the visit fact partitioned by zone; rows per partition."""
+    src = Sources(spark, source_dir)
+    out = out_dir or new_run_dir(spark, "by_zone")
+    clients = dims.dim_clients(src["abonnes"], as_of)
+    visits = warehouse.installations_with_zone(
+        facts.fact_installations(src["installations"], src["installation_techniciens"], as_of), src["soumissions"], clients
+    )
+    warehouse.write_partitioned(clients, f"{out}/dim_clients", "geographic_zone")
+    warehouse.write_partitioned(visits, f"{out}/fact_installations", "geographic_zone")
+    return warehouse.partition_counts(
+        spark, f"{out}/dim_clients", clients.schema, "geographic_zone", "dim_clients", "geographic_zone"
+    ).unionByName(
+        warehouse.partition_counts(
+            spark, f"{out}/fact_installations", visits.schema, "geographic_zone", "fact_installations", "geographic_zone"
+        )
+    )

@@ -34,3 +34,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder and return it with short lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (a metadata call on the Spark driver)."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder; empty when the folder does not exist."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(str(status.getPath().getName()) for status in fs.listStatus(jpath))
+
+
+def write_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its job wrote the _SUCCESS marker)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
