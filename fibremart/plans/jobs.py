@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fibremart import DEFAULT_AS_OF
 from fibremart.operators import dimensions as dims
 from fibremart.operators import facts
-from fibremart.operators import analyses, marts, quality
+from fibremart.operators import analyses, derivations, marts, quality
 from fibremart.plans import loads, warehouse
 from fibremart.session import new_run_dir
 from fibremart.sources.tables import Sources, read_in_stored_order
@@ -328,3 +328,19 @@ def write_by_zone(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS
             spark, f"{out}/fact_installations", visits.schema, "geographic_zone", "fact_installations", "geographic_zone"
         )
     )
+
+
+# ---- derivations ------------------------------------------------------------------------------
+
+def open_submissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return derivations.open_submissions(Sources(spark, source_dir)["abonnes"])
+
+
+def attach_boxes(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return derivations.attach_boxes(src["abonnes"], src["boxes"])
+
+
+def resolve_feedback_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return derivations.resolve_feedback_clients(src["feedback"], src["installations"], src["soumissions"])
