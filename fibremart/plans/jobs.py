@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fibremart import DEFAULT_AS_OF
 from fibremart.operators import dimensions as dims
 from fibremart.operators import facts
-from fibremart.operators import analyses, derivations, marts, quality
+from fibremart.operators import analyses, derivations, graph, marts, quality
 from fibremart.plans import loads, warehouse
 from fibremart.session import new_run_dir
 from fibremart.sources.tables import Sources, read_in_stored_order
@@ -344,3 +344,13 @@ def attach_boxes(spark: SparkSession, source_dir: str) -> DataFrame:
 def resolve_feedback_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return derivations.resolve_feedback_clients(src["feedback"], src["installations"], src["soumissions"])
+
+
+# ---- graphs -----------------------------------------------------------------------------------
+
+def client_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graph.client_identity_clusters(Sources(spark, source_dir)["abonnes"])
+
+
+def crew_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graph.crew_components(Sources(spark, source_dir)["installation_techniciens"])
