@@ -17,6 +17,7 @@ from fibremart.operators import facts
 from fibremart.operators import analyses, derivations, graph, marts, quality
 from fibremart.plans import loads, warehouse
 from fibremart.session import new_run_dir
+from fibremart.streaming import payments as payments_stream
 from fibremart.sources.tables import Sources, read_in_stored_order
 
 
@@ -354,3 +355,29 @@ def client_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def crew_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return graph.crew_components(Sources(spark, source_dir)["installation_techniciens"])
+
+
+# ---- streams ----------------------------------------------------------------------------------
+
+def stream_payment_ingest(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Ingest the landed payments as a stream into an upserted payments table; returns the table."""
+    root = work_dir or new_run_dir(spark, "payment_ingest")
+    return payments_stream.ingest_payments(
+        spark, f"{source_dir}/paiements.parquet", f"{root}/table", f"{root}/checkpoint", f"{root}/quarantine"
+    )
+
+
+def stream_monthly_revenue(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Running monthly collected revenue over the landed payments read as a stream."""
+    root = work_dir or new_run_dir(spark, "revenue_stream")
+    return payments_stream.running_monthly_revenue(
+        spark, f"{source_dir}/paiements.parquet", f"{root}/state", f"{root}/checkpoint"
+    )
+
+
+def stream_feedback_nps(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Running NPS per month over the landed feedback read as a stream."""
+    root = work_dir or new_run_dir(spark, "nps_stream")
+    return payments_stream.running_feedback_nps(
+        spark, f"{source_dir}/feedback.parquet", f"{root}/state", f"{root}/checkpoint"
+    )
