@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fibremart import DEFAULT_AS_OF
 from fibremart.operators import dimensions as dims
 from fibremart.operators import facts
-from fibremart.operators import analyses, derivations, graph, marts, quality
+from fibremart.operators import analyses, approx, derivations, graph, marts, quality
 from fibremart.plans import loads, warehouse
 from fibremart.session import new_run_dir
 from fibremart.streaming import payments as payments_stream
@@ -381,3 +381,17 @@ def stream_feedback_nps(spark: SparkSession, source_dir: str, work_dir: str | No
     return payments_stream.running_feedback_nps(
         spark, f"{source_dir}/feedback.parquet", f"{root}/state", f"{root}/checkpoint"
     )
+
+
+# ---- approximate aggregates -------------------------------------------------------------------
+
+def approx_installation_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_installation_delay_quantiles(Sources(spark, source_dir)["installations"])
+
+
+def approx_monthly_paying_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_monthly_paying_clients(Sources(spark, source_dir)["paiements"])
+
+
+def approx_payment_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_payment_amount_quantiles(Sources(spark, source_dir)["paiements"])
