@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fibremart import DEFAULT_AS_OF
 from fibremart.operators import dimensions as dims
 from fibremart.operators import facts
-from fibremart.operators import analyses, approx, derivations, graph, marts, quality
+from fibremart.operators import analyses, approx, derivations, graph, marts, models, quality
 from fibremart.plans import loads, warehouse
 from fibremart.session import new_run_dir
 from fibremart.streaming import payments as payments_stream
@@ -395,3 +395,23 @@ def approx_monthly_paying_clients(spark: SparkSession, source_dir: str) -> DataF
 
 def approx_payment_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_payment_amount_quantiles(Sources(spark, source_dir)["paiements"])
+
+
+# ---- models -----------------------------------------------------------------------------------
+
+def churn_propensity_model(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, model_dir: str | None = None
+) -> DataFrame:
+    """Train the renewal-churn model on early periods, save it, and score recent periods."""
+    src = Sources(spark, source_dir)
+    return models.churn_propensity_model(
+        src["abonnes"], src["abonnements"], src["paiements"], src["feedback"], src["forfaits"], as_of,
+        model_dir or new_run_dir(spark, "churn_model"),
+    )
+
+
+def comment_sentiment_model(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train the comment sentiment model on early feedback, save it, and predict later feedback."""
+    return models.comment_sentiment_model(
+        Sources(spark, source_dir)["feedback"], model_dir or new_run_dir(spark, "sentiment_model")
+    )
