@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fibremart import DEFAULT_AS_OF
 from fibremart.operators import dimensions as dims
 from fibremart.operators import facts
-from fibremart.operators import analyses, approx, derivations, graph, marts, models, quality
+from fibremart.operators import analyses, approx, derivations, graph, marts, models, planning, quality
 from fibremart.plans import loads, warehouse
 from fibremart.session import new_run_dir
 from fibremart.streaming import payments as payments_stream
@@ -415,3 +415,16 @@ def comment_sentiment_model(spark: SparkSession, source_dir: str, model_dir: str
     return models.comment_sentiment_model(
         Sources(spark, source_dir)["feedback"], model_dir or new_run_dir(spark, "sentiment_model")
     )
+
+
+# ---- planning ---------------------------------------------------------------------------------
+
+def monthly_revenue_forecast(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, horizon: int = 6
+) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return planning.monthly_revenue_forecast(src["paiements"], src["abonnements"], src["forfaits"], as_of, horizon)
+
+
+def service_area_clusters(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    return planning.service_area_clusters(Sources(spark, source_dir)["abonnes"], k)
