@@ -139,24 +139,49 @@ def quality_report(tables: Tables) -> DataFrame:
     """Failure count of every declared test, passing ones included (always one row per test).
 
     not_null, relationships and accepted_range count failing stored rows; unique and
-    accepted_values count distinct offending values.
+    accepted_values count distinct offending values. Each table is scanned once: every row
+    emits the facts all its tests need into one stream, which is aggregated once by (test,
+    table, column, value); relationship values are then anti-joined with the parents' ids.
     """
     spark = next(iter(tables.values())).sparkSession
-    failures = _union([
-        check_not_null(tables).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("failures"))
-        .withColumn("test", F.lit("not_null")),
-        check_unique(tables).where(~F.col("column_name").contains(",")).groupBy("table_name", "column_name")
-        .agg(F.count(F.lit(1)).alias("failures")).withColumn("test", F.lit("unique")),
-        check_relationships(tables).groupBy("table_name", "column_name").agg(F.sum("rows").alias("failures"))
-        .withColumn("test", F.lit("relationships")),
-        check_accepted_values(tables).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("failures"))
-        .withColumn("test", F.lit("accepted_values")),
-        check_accepted_range(tables).join(
-            F.broadcast(spark.createDataFrame([(t, c) for t, c, _, _ in ACCEPTED_RANGES], "table_name string, column_name string")),
-            "column_name",
-        ).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("failures"))
-        .withColumn("test", F.lit("accepted_range")),
+    fact = "struct<test:string,column_name:string,parent:string,value:string>"
+    plans: dict[str, list[F.Column]] = {}
+
+    def emit(table: str, cond: F.Column, test: str, column: str, value: F.Column, parent: str | None = None) -> None:
+        item = F.struct(F.lit(test).alias("test"), F.lit(column).alias("column_name"),
+                        F.lit(parent).cast("string").alias("parent"), value.cast("string").alias("value"))
+        plans.setdefault(table, []).append(F.when(cond, item))
+
+    for table, column in not_null_tests():
+        emit(table, F.col(column).isNull(), "not_null", column, F.lit(None))
+    for table, column in UNIQUE_TESTS:
+        emit(table, F.col(column).isNotNull(), "unique", column, F.col(column))
+    for child, column, parent in RELATIONSHIP_TESTS:
+        emit(child, F.col(column).isNotNull(), "relationships", column, F.col(column), parent)
+    for table, column, values in ACCEPTED_VALUES:
+        emit(table, F.col(column).isNotNull() & ~F.col(column).isin(*values), "accepted_values", column, F.col(column))
+    for table, column, lo, hi in ACCEPTED_RANGES:
+        emit(table, ~F.col(column).between(lo, hi), "accepted_range", column, F.lit(None))
+
+    facts = _union([
+        tables[table].select(F.lit(table).alias("table_name"), F.explode(
+            F.filter(F.array(*items).cast(f"array<{fact}>"), lambda x: x.isNotNull())
+        ).alias("f")).select("table_name", "f.*")
+        for table, items in plans.items()
     ])
+    counted = facts.groupBy("test", "table_name", "column_name", "parent", "value").agg(F.count(F.lit(1)).alias("n"))
+    parent_ids = _union([
+        tables[parent].select(F.lit(parent).alias("parent"), _text(F.col("id")).alias("value"))
+        for parent in sorted({p for _, _, p in RELATIONSHIP_TESTS})
+    ]).distinct()
+    orphans = counted.where(F.col("test") == "relationships").join(parent_ids, ["parent", "value"], "left_anti")
+    failing = counted.where(F.col("test") != "relationships").unionByName(orphans)
+    failures = failing.groupBy("test", "table_name", "column_name").agg(
+        F.sum(F.when(F.col("test").isin("not_null", "relationships", "accepted_range"), F.col("n"))
+              .when((F.col("test") == "unique") & (F.col("n") > 1), 1)
+              .when(F.col("test") == "accepted_values", 1)
+              .otherwise(0)).alias("failures")
+    )
     report = F.broadcast(declared_tests(spark)).join(failures, ["table_name", "column_name", "test"], "left")
     return report.select(
         "table_name", "column_name", "test", F.coalesce("failures", F.lit(0)).cast("long").alias("failures")

@@ -46,7 +46,7 @@ def ordered_scan(
     carry_cols += [F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_s_before_{c}") for c in sum_cols]
     if lag_cols:
         carry_cols.append(F.lag("_last").over(Window.partitionBy(key).orderBy(day)).alias("_carry"))
-    carry = summary.select(key, day, *carry_cols)
+    carry = summary.select(F.col(key).alias("_ck"), F.col(day).alias("_cd"), *carry_cols)
 
     inside = Window.partitionBy(key, day).orderBy(tie)
     running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -56,7 +56,10 @@ def ordered_scan(
         *[F.sum(c).over(running).alias(f"_cum_{c}") for c in sum_cols],
         *[F.lag(c).over(inside).alias(f"_prev_{c}") for c in lag_cols],
     )
-    joined = local.join(carry, [key, day], "left")
+    # NULL keys and days form their own group, as in a window partitioned by key.
+    joined = local.join(
+        carry, F.col(key).eqNullSafe(F.col("_ck")) & F.col(day).eqNullSafe(F.col("_cd")), "left"
+    )
     out_cols = [F.col(c) for c in df.columns]
     out_cols.append((F.col("_n_before") + F.col("_rn")).alias("seq"))
     out_cols += [(F.col(f"_s_before_{c}") + F.col(f"_cum_{c}")).alias(f"cum_{c}") for c in sum_cols]

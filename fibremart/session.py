@@ -59,3 +59,27 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 def write_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its job wrote the _SUCCESS marker)."""
     return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def recommended_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings for running the jobs over ``input_bytes`` of landed data on ``total_cores`` cores.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes`` (at least two
+    waves of tasks); adaptive execution coalesces small partitions and splits skewed join
+    partitions at run time; the RocksDB state store keeps streaming de-duplication state off
+    the JVM heap. Apply them when building the session.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.session.timeZone": "UTC",
+    }
