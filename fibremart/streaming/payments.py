@@ -6,7 +6,7 @@ id: a batch replayed after a stop rewrites exactly the folders it wrote the firs
 restart neither loses nor repeats rows.
 
 - ``ingest_payments``: quarantine rows failing conformance and upsert the rest by payment id
-  (last stored version wins). The table is a change log per batch plus compacted snapshots;
+  (the last version in stored order wins: landed file name, then row within the file). The table is a change log per batch plus compacted snapshots;
   readers merge the latest snapshot with later batches (merge on read).
 - ``running_monthly_revenue``: collected revenue per month over distinct successful payments.
   Distinct rows are kept in a store partitioned by month; each batch adds only rows not seen
@@ -97,10 +97,9 @@ def ingest_payments(
         tagged.where(F.col("_reason").isNotNull()).select(
             F.lit("paiements").alias("table_name"), F.col("id").alias("row_id"), F.col("_reason").alias("reason")
         ).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
-        good = tagged.where(F.col("_reason").isNull()).withColumn(
-            "_order", F.struct(F.lit(batch_id).cast("long").alias("batch"), F.col("_pos.file").alias("file"),
-                               F.col("_pos.row").alias("row"))
-        )
+        # Stored order is a property of the row (landed file, then row in it), not of the batch
+        # that read it, so the result does not depend on how the stream is cut into batches.
+        good = tagged.where(F.col("_reason").isNull()).withColumn("_order", F.col("_pos"))
         _latest_per_id(good, "_order").write.mode("overwrite").parquet(f"{table_dir}/log/batch={batch_id}")
         if compact_every and (batch_id + 1) % compact_every == 0:
             snapshot = f"{table_dir}/snapshots/upto={batch_id:012d}"

@@ -50,11 +50,13 @@ def test_ingest_same_result_across_batches_and_restart(spark, data_root, tmp_pat
     files = _land_in_parts(src, tmp_path / "all", 6)
     root = str(tmp_path / "run")
     landing.mkdir()
-    for f in files[:3]:
+    # The later files land first and the earlier ones after a restart: stored order (file name,
+    # then row) must still decide which version of a payment wins.
+    for f in files[3:]:
         (landing / f.rsplit("/", 1)[1]).write_bytes(open(f, "rb").read())
     payments.ingest_payments(spark, str(landing), f"{root}/t", f"{root}/cp", f"{root}/q", compact_every=2,
                              max_files_per_trigger=1)
-    for f in files[3:]:
+    for f in files[:3]:
         (landing / f.rsplit("/", 1)[1]).write_bytes(open(f, "rb").read())
     table = payments.ingest_payments(spark, str(landing), f"{root}/t", f"{root}/cp", f"{root}/q", compact_every=2,
                                      max_files_per_trigger=1)
