@@ -594,6 +594,43 @@ def client_360(
     )
 
 
+def technician_weekly_workload(installations: DataFrame, crews: DataFrame) -> DataFrame:
+    """Per installer and week (Monday of the planned date's week): visits assigned, completed,
+    completed on time, and the share completed on time. Assignments are distinct (visit,
+    installer) pairs whose visit exists."""
+    pairs = crews.where(F.col("installation_id").isNotNull() & F.col("technicien_id").isNotNull()).dropDuplicates(
+        ["installation_id", "technicien_id"]
+    )
+    visits = installations.select(F.col("id").alias("installation_id"), "date_planifiee", "date_realisation")
+    rows = pairs.join(visits, "installation_id").where(F.col("date_planifiee").isNotNull())
+    done = F.col("date_realisation").isNotNull()
+    agg = rows.groupBy("technicien_id", F.date_trunc("week", "date_planifiee").cast("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if(done).alias("completed"),
+        F.count_if(F.col("date_realisation") <= F.col("date_planifiee")).alias("on_time"),
+    )
+    return agg.select("technicien_id", "week_start", "visits", "completed", "on_time",
+                      pct("on_time", "completed").alias("on_time_rate_percent"))
+
+
+def late_payment_report(paiements: DataFrame, abonnements: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per start month of the billed period: successful renewal payments, how many were paid after
+    the period started, how many more than ``late_after_days`` days after, and the mean delay of
+    the late ones. Over distinct payment rows linked to a known period."""
+    periods = abonnements.groupBy(F.col("id").alias("_pid")).agg(F.min("date_debut").alias("_start"))
+    paid = distinct_rows(paiements).where((F.col("montant") > 0) & (F.col("type_paiement") == "renouvellement"))
+    rows = paid.join(periods, F.col("abonnement_id") == F.col("_pid")).where(F.col("_start").isNotNull())
+    delay = F.datediff("date_paiement", "_start")
+    agg = rows.groupBy(month_key("_start").alias("period_month")).agg(
+        F.count(F.lit(1)).alias("renewal_payments"),
+        F.count_if(delay > 0).alias("paid_late"),
+        F.count_if(delay > late_after_days).alias("paid_very_late"),
+        F.avg(F.when(delay > 0, delay)).alias("avg_days_late"),
+    )
+    return agg.select("period_month", "renewal_payments", "paid_late", "paid_very_late",
+                      pct("paid_late", "renewal_payments").alias("late_rate_percent"), "avg_days_late")
+
+
 def calendar_months(spark: SparkSession, first: date, last: date) -> DataFrame:
     """'yyyy-MM' keys of every month from ``first`` to ``last`` (a tiny generated grid)."""
     lo = first.year * 12 + first.month - 1
@@ -910,3 +947,31 @@ FROM abonnes c LEFT JOIN ltv ON ltv.client_id = c.id LEFT JOIN ch ON ch.client_i
 
 
 CLIENT_360_SQL = _client_360_sql()
+
+TECHNICIAN_WEEKLY_WORKLOAD_SQL = """
+WITH p AS (
+  SELECT DISTINCT it.installation_id, it.technicien_id, i.date_planifiee, i.date_realisation
+  FROM installation_techniciens it JOIN installations i ON it.installation_id = i.id
+  WHERE it.technicien_id IS NOT NULL AND i.date_planifiee IS NOT NULL
+)
+SELECT technicien_id, CAST(date_trunc('week', date_planifiee) AS DATE) AS week_start, count(*) AS visits,
+       count(date_realisation) AS completed, count(*) FILTER (WHERE date_realisation <= date_planifiee) AS on_time,
+       CASE WHEN count(date_realisation) > 0
+            THEN (CAST(count(*) FILTER (WHERE date_realisation <= date_planifiee) AS DOUBLE) / count(date_realisation)) * 100
+            ELSE 0.0 END AS on_time_rate_percent
+FROM p GROUP BY 1, 2
+"""
+
+LATE_PAYMENT_REPORT_SQL = """
+WITH per AS (SELECT id, min(date_debut) AS start FROM abonnements GROUP BY id),
+r AS (
+  SELECT p.date_paiement - per.start AS delay, per.start
+  FROM (SELECT DISTINCT * FROM paiements) p JOIN per ON p.abonnement_id = per.id
+  WHERE p.montant > 0 AND p.type_paiement = 'renouvellement' AND per.start IS NOT NULL
+)
+SELECT strftime(start, '%Y-%m') AS period_month, count(*) AS renewal_payments,
+       count(*) FILTER (WHERE delay > 0) AS paid_late, count(*) FILTER (WHERE delay > 30) AS paid_very_late,
+       (CAST(count(*) FILTER (WHERE delay > 0) AS DOUBLE) / count(*)) * 100 AS late_rate_percent,
+       avg(CASE WHEN delay > 0 THEN delay END) AS avg_days_late
+FROM r GROUP BY 1
+"""

@@ -428,3 +428,13 @@ def monthly_revenue_forecast(
 
 def service_area_clusters(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
     return planning.service_area_clusters(Sources(spark, source_dir)["abonnes"], k)
+
+
+def technician_weekly_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analyses.technician_weekly_workload(src["installations"], src["installation_techniciens"])
+
+
+def late_payment_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analyses.late_payment_report(src["paiements"], src["abonnements"])

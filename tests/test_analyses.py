@@ -28,6 +28,8 @@ CASES = {
     "agent_scorecard": (jobs.agent_scorecard, analyses.AGENT_SCORECARD_SQL),
     "box_model_experience": (jobs.box_model_experience, analyses.BOX_MODEL_EXPERIENCE_SQL),
     "client_360": (jobs.client_360, analyses.CLIENT_360_SQL),
+    "technician_weekly_workload": (jobs.technician_weekly_workload, analyses.TECHNICIAN_WEEKLY_WORKLOAD_SQL),
+    "late_payment_report": (jobs.late_payment_report, analyses.LATE_PAYMENT_REPORT_SQL),
 }
 
 
