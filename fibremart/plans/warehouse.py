@@ -116,19 +116,28 @@ def read_model(spark: SparkSession, warehouse_dir: str, layer: str, model: str)
 # --------------------------------------------------------------------------------------------
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, writers_per_value: int = 8) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, column: str, writers_per_value: int | None = None,
+    max_records_per_file: int = 5_000_000,
+) -> None:
     """Write ``df`` partitioned by ``column``; rewriting replaces only the partitions present in ``df``.
 
     NULL values of the column land in one partition of their own. Rows are shuffled on the
-    partition value plus a deterministic salt, so each value is written by up to
-    ``writers_per_value`` tasks: a value holding a large share of the rows (a zone holds a
-    quarter of all visits) is not funnelled through one task, and each task writes few files.
+    partition value plus a deterministic salt, so each value is written by several tasks: a
+    value holding a large share of the rows (a zone holds a quarter of all visits) is not
+    funnelled through one task. By default a value gets one writer per 16 shuffle partitions
+    of the session (which should be sized to the input), and no file exceeds
+    ``max_records_per_file`` rows.
     """
+    if writers_per_value is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writers_per_value = max(1, partitions // 16)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers_per_value))
     (
         df.repartition(F.col(column), salt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(column)
         .parquet(path)
     )
