@@ -244,7 +244,7 @@ def check_accepted_range(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every declared test in one job and write the report table; returns the written report."""
     report = quality.quality_report(Sources(spark, source_dir).all())
-    path = out_dir or new_run_dir(spark, "quality_report")
+    path = f"{out_dir or new_run_dir(spark, 'quality')}/quality_report"
     report.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -38,12 +38,15 @@ LOAD_KEYS["installation_techniciens"] = ["installation_id", "technicien_id"]
 
 def conform_sources(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Write conformed rows per table to ``out_dir/conformed/<table>`` and rejected rows (with reasons)
-    to ``out_dir/quarantine``; returns the quarantine table."""
+    to ``out_dir/quarantine/table_name=<table>``; returns the quarantine table."""
     for table, df in tables.items():
         conformed, rejected = conform_source(df, table)
         conformed.write.mode("overwrite").parquet(f"{out_dir}/conformed/{table}")
-        rejected.write.mode("append").parquet(f"{out_dir}/quarantine")
-    return spark.read.schema("table_name string, row_id string, reason string").parquet(f"{out_dir}/quarantine")
+        # One folder per table, so rerunning a table replaces its own rejects and nothing else.
+        rejected.drop("table_name").write.mode("overwrite").parquet(f"{out_dir}/quarantine/table_name={table}")
+    return spark.read.schema("row_id string, reason string, table_name string").parquet(
+        f"{out_dir}/quarantine"
+    ).select("table_name", "row_id", "reason")
 
 
 def load_id_of(tables: Mapping[str, DataFrame]) -> str:
