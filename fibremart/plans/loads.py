@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fibremart.operators.quality import conform_source
-from fibremart.session import list_children, write_complete
+from fibremart.operators.quality import conform_source, rejection_reason
+from fibremart.session import list_children, remove_path, write_complete
 from fibremart.sources.schemas import SCHEMAS, key_column
 
 # Parents before children.
@@ -79,24 +79,38 @@ def load_sources(spark: SparkSession, tables: Mapping[str, DataFrame], store_dir
     Per table: rows failing conformance are quarantined; exact repeated rows load once; rows
     whose key appears in more than one distinct row are quarantined as 'duplicate_key'; keys
     already in the store are not loaded again. Returns table_name, rows_loaded, rows_rejected.
+
+    Each landed table is scanned once: its distinct rows, with their number of stored copies
+    and their conformance result, are written to a staging folder that the rest of the load
+    reads. The staging folder is removed once the load is published.
     """
     load_id = load_id_of(tables)
     report_path = f"{store_dir}/reports/load_id={load_id}"
     if load_id in committed_loads(spark, store_dir):
         return spark.read.parquet(report_path)
 
+    staging_root = f"{store_dir}/staging/load_id={load_id}"
     counts = []
     for table in LOAD_ORDER:
         keys = LOAD_KEYS[table]
-        conformed, rejected = conform_source(tables[table], table)
-        distinct = conformed.distinct()
+        columns = [f.name for f in SCHEMAS[table].fields]
+        staging = f"{staging_root}/{table}"
+        tables[table].withColumn("_reason", rejection_reason(table)).groupBy(*columns, "_reason").agg(
+            F.count(F.lit(1)).alias("_copies")
+        ).write.mode("overwrite").parquet(staging)
+        staged = spark.read.parquet(staging)
+
+        distinct = staged.where(F.col("_reason").isNull()).select(*columns)
         clashing = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
-        clean = distinct.join(clashing, keys, "left_anti")
         existing = read_store_table(spark, store_dir, table).select(*keys).distinct()
-        fresh = clean.join(existing, keys, "left_anti")
+        fresh = distinct.join(clashing, keys, "left_anti").join(existing, keys, "left_anti")
+        row_id = F.col(key_column(table)).cast("string").alias("row_id")
+        rejected = staged.where(F.col("_reason").isNotNull()).select(
+            F.lit(table).alias("table_name"), row_id, F.col("_reason").alias("reason"),
+            F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"),
+        ).drop("_copy")
         conflicts = distinct.join(clashing, keys, "left_semi").select(
-            F.lit(table).alias("table_name"), F.col(key_column(table)).cast("string").alias("row_id"),
-            F.lit("duplicate_key").alias("reason"),
+            F.lit(table).alias("table_name"), row_id, F.lit("duplicate_key").alias("reason")
         )
         rows_path = f"{store_dir}/tables/{table}/load_id={load_id}"
         quarantine_path = f"{store_dir}/quarantine/{table}/load_id={load_id}"
@@ -109,6 +123,7 @@ def load_sources(spark: SparkSession, tables: Mapping[str, DataFrame], store_dir
     spark.createDataFrame([(load_id,)], "load_id string").coalesce(1).write.mode("overwrite").parquet(
         f"{store_dir}/commits/{load_id}"
     )
+    remove_path(spark, staging_root)
     return spark.read.parquet(report_path)
 
 
