@@ -210,28 +210,30 @@ def derive_payment_schedule(abonnes: DataFrame, abonnements: DataFrame, forfaits
     firsts = first_per_key(abonnements, "client_id", ["date_debut", "id"], ["id"]).select(
         F.col("id").alias("_first")
     ).distinct()
+    flagged = abonnements.join(firsts, F.col("id") == F.col("_first"), "left")
+    is_first = F.col("_first").isNotNull()
+
+    # Only first periods (one per client) need the sign-up date, so only they meet the subscribers.
     signup = abonnes.groupBy(F.col("id").alias("_cid")).agg(F.min(F.to_date("created_at")).alias("_signup"))
+    initial = flagged.where(is_first).join(signup, F.col("client_id") == F.col("_cid"), "left").select(
+        F.concat(F.lit("pay-"), F.col("id")).alias("id"), F.col("id").alias("abonnement_id"), "client_id",
+        F.lit(25000).alias("montant"), F.lit("initial").alias("type_paiement"), F.col("_signup").alias("date_paiement"),
+    )
+
     prices = broadcast_if_small(forfaits.select(F.col("id").alias("_plan"), "prix_mensuel"))
     latest = latest_end_on_or_before_start(abonnements)
-    rows = (
-        abonnements.join(firsts, F.col("id") == F.col("_first"), "left")
-        .join(signup, F.col("client_id") == F.col("_cid"), "left")
+    renewals = (
+        flagged.where(~is_first & (F.col("date_debut") <= F.col("date_fin")))
         .join(prices, F.col("forfait_id") == F.col("_plan"), "left")
         .join(latest, ["client_id", "date_debut"], "left")
+        .select(
+            F.concat(F.lit("pay-"), F.col("id")).alias("id"), F.col("id").alias("abonnement_id"), "client_id",
+            (F.col("prix_mensuel") * F.col("duree_renouvellement")).cast("int").alias("montant"),
+            F.lit("renouvellement").alias("type_paiement"),
+            F.greatest(F.date_sub("date_debut", F.col("days_early")), F.col("_latest")).alias("date_paiement"),
+        )
     )
-    is_first = F.col("_first").isNotNull()
-    billed = rows.where(is_first | (F.col("date_debut") <= F.col("date_fin")))
-    return billed.select(
-        F.concat(F.lit("pay-"), F.col("id")).alias("id"),
-        F.col("id").alias("abonnement_id"),
-        "client_id",
-        F.when(is_first, F.lit(25000)).otherwise(F.col("prix_mensuel") * F.col("duree_renouvellement")).cast("int")
-        .alias("montant"),
-        F.when(is_first, F.lit("initial")).otherwise(F.lit("renouvellement")).alias("type_paiement"),
-        F.when(is_first, F.col("_signup")).otherwise(
-            F.greatest(F.date_sub("date_debut", F.col("days_early")), F.col("_latest"))
-        ).alias("date_paiement"),
-    )
+    return initial.unionByName(renewals)
 
 
 def resolve_feedback_clients(feedback: DataFrame, installations: DataFrame, soumissions: DataFrame) -> DataFrame:

@@ -373,21 +373,33 @@ def fact_customer_satisfaction(feedback: DataFrame, abonnes: DataFrame, as_of: d
     """
     product, tech = F.col("satisfaction_produit"), F.col("note_techniciens")
     zones = abonnes.select(F.col("id").alias("_cid"), geographic_zone("latitude", "longitude").alias("geographic_zone"))
-    rows = distinct_rows(feedback).join(zones, F.col("client_id") == F.col("_cid"), "left").select(
+    # Counts and sums per (client, month) first, so only one row per client and month meets the zone.
+    counts = {
+        "total_feedbacks": F.lit(True),
+        "complete_feedbacks": product.isNotNull() & tech.isNotNull(),
+        "positive_product_feedbacks": product >= 4,
+        "positive_technician_feedbacks": tech >= 4,
+        "neutral_product_feedbacks": product == 3,
+        "neutral_technician_feedbacks": tech == 3,
+        "negative_product_feedbacks": product <= 2,
+        "negative_technician_feedbacks": tech <= 2,
+    }
+    per_client = distinct_rows(feedback).groupBy(
+        "client_id",
         F.when(in_calendar("date_soumission", as_of), month_key("date_soumission")).alias("feedback_month"),
-        "geographic_zone", product, tech,
+    ).agg(
+        *[F.count_if(cond).alias(name) for name, cond in counts.items()],
+        F.sum(product).alias("_ps"), F.count(product).alias("_pn"), F.sum(tech).alias("_ts"), F.count(tech).alias("_tn"),
     )
+    rows = per_client.join(zones, F.col("client_id") == F.col("_cid"), "left")
     agg = rows.groupBy("feedback_month", "geographic_zone").agg(
-        F.count(F.lit(1)).alias("total_feedbacks"),
-        F.count_if(product.isNotNull() & tech.isNotNull()).alias("complete_feedbacks"),
-        F.avg(product).alias("avg_product_satisfaction"),
-        F.avg(tech).alias("avg_technician_rating"),
-        F.count_if(product >= 4).alias("positive_product_feedbacks"),
-        F.count_if(tech >= 4).alias("positive_technician_feedbacks"),
-        F.count_if(product == 3).alias("neutral_product_feedbacks"),
-        F.count_if(tech == 3).alias("neutral_technician_feedbacks"),
-        F.count_if(product <= 2).alias("negative_product_feedbacks"),
-        F.count_if(tech <= 2).alias("negative_technician_feedbacks"),
+        *[F.sum(name).alias(name) for name in counts],
+        F.sum("_ps").alias("_ps"), F.sum("_pn").alias("_pn"), F.sum("_ts").alias("_ts"), F.sum("_tn").alias("_tn"),
+    ).select(
+        "feedback_month", "geographic_zone", "total_feedbacks", "complete_feedbacks",
+        F.when(F.col("_pn") > 0, F.col("_ps") / F.col("_pn")).alias("avg_product_satisfaction"),
+        F.when(F.col("_tn") > 0, F.col("_ts") / F.col("_tn")).alias("avg_technician_rating"),
+        *[name for name in counts if name not in ("total_feedbacks", "complete_feedbacks")],
     )
     scored = agg.select(
         "*",
