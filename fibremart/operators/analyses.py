@@ -631,6 +631,34 @@ def late_payment_report(paiements: DataFrame, abonnements: DataFrame, late_after
                       pct("paid_late", "renewal_payments").alias("late_rate_percent"), "avg_days_late")
 
 
+def visit_retry_report(soumissions: DataFrame, installations: DataFrame) -> DataFrame:
+    """Per request month ('yyyy-MM' of the request date): requests with at least one visit, those
+    whose first visit (earliest planned date, then id) was not completed, those that got a second
+    visit after such a failure, and requests completed by any visit, with their rates."""
+    visits = installations.where(F.col("soumission_id").isNotNull())
+    first = first_per_key(visits, "soumission_id", ["date_planifiee", "id"], ["date_realisation"]).withColumnRenamed(
+        "date_realisation", "_first_done"
+    )
+    per_request = visits.groupBy("soumission_id").agg(
+        F.count(F.lit(1)).alias("_visits"), F.count("date_realisation").alias("_done")
+    ).join(first, "soumission_id")
+    rows = soumissions.select(F.col("id").alias("soumission_id"), month_key("date_soumission").alias("request_month")).join(
+        per_request, "soumission_id"
+    )
+    failed_first = F.col("_first_done").isNull()
+    agg = rows.groupBy("request_month").agg(
+        F.count(F.lit(1)).alias("requests_visited"),
+        F.count_if(failed_first).alias("first_visit_failed"),
+        F.count_if(failed_first & (F.col("_visits") > 1)).alias("revisited_after_failure"),
+        F.count_if(F.col("_done") > 0).alias("completed_requests"),
+    )
+    return agg.select(
+        "request_month", "requests_visited", "first_visit_failed", "revisited_after_failure", "completed_requests",
+        pct("first_visit_failed", "requests_visited").alias("first_visit_failure_rate_percent"),
+        pct("revisited_after_failure", "first_visit_failed").alias("revisit_rate_percent"),
+    )
+
+
 def calendar_months(spark: SparkSession, first: date, last: date) -> DataFrame:
     """'yyyy-MM' keys of every month from ``first`` to ``last`` (a tiny generated grid)."""
     lo = first.year * 12 + first.month - 1
@@ -975,3 +1003,26 @@ SELECT strftime(start, '%Y-%m') AS period_month, count(*) AS renewal_payments,
        avg(CASE WHEN delay > 0 THEN delay END) AS avg_days_late
 FROM r GROUP BY 1
 """
+
+VISIT_RETRY_REPORT_SQL = """
+WITH v AS (SELECT * FROM installations WHERE soumission_id IS NOT NULL),
+f AS (
+  SELECT soumission_id, date_realisation AS first_done FROM (
+    SELECT soumission_id, date_realisation, row_number() OVER (PARTITION BY soumission_id
+           ORDER BY date_planifiee NULLS FIRST, id NULLS FIRST) AS rn FROM v) WHERE rn = 1
+),
+g AS (SELECT soumission_id, count(*) AS n, count(date_realisation) AS done FROM v GROUP BY 1),
+r AS (
+  SELECT strftime(s.date_soumission, '%Y-%m') AS request_month, g.n, g.done, f.first_done
+  FROM soumissions s JOIN g ON g.soumission_id = s.id JOIN f ON f.soumission_id = s.id
+)
+SELECT request_month, count(*) AS requests_visited,
+       count(*) FILTER (WHERE first_done IS NULL) AS first_visit_failed,
+       count(*) FILTER (WHERE first_done IS NULL AND n > 1) AS revisited_after_failure,
+       count(*) FILTER (WHERE done > 0) AS completed_requests,
+       (CAST(count(*) FILTER (WHERE first_done IS NULL) AS DOUBLE) / count(*)) * 100 AS first_visit_failure_rate_percent,
+       CASE WHEN count(*) FILTER (WHERE first_done IS NULL) > 0
+            THEN (CAST(count(*) FILTER (WHERE first_done IS NULL AND n > 1) AS DOUBLE)
+                  / count(*) FILTER (WHERE first_done IS NULL)) * 100 ELSE 0.0 END AS revisit_rate_percent
+FROM r GROUP BY 1
+"""

@@ -438,3 +438,8 @@ def technician_weekly_workload(spark: SparkSession, source_dir: str) -> DataFram
 def late_payment_report(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return analyses.late_payment_report(src["paiements"], src["abonnements"])
+
+
+def visit_retry_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return analyses.visit_retry_report(src["soumissions"], src["installations"])

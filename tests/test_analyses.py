@@ -30,6 +30,7 @@ CASES = {
     "client_360": (jobs.client_360, analyses.CLIENT_360_SQL),
     "technician_weekly_workload": (jobs.technician_weekly_workload, analyses.TECHNICIAN_WEEKLY_WORKLOAD_SQL),
     "late_payment_report": (jobs.late_payment_report, analyses.LATE_PAYMENT_REPORT_SQL),
+    "visit_retry_report": (jobs.visit_retry_report, analyses.VISIT_RETRY_REPORT_SQL),
 }
 
 
