@@ -195,23 +195,18 @@ def fact_customer_lifecycle(
     the fan-out of a payments-beside-feedback join, so ``total_revenue`` overstates cash for
     clients who rated more than once. Use ``fact_customer_ltv`` for cash received.
     """
-    periods = abonnements.select("id", "client_id").where(F.col("id").isNotNull())
-    per_client_periods = (
-        abonnements.groupBy("client_id", "id").agg(
-            F.min("date_debut").alias("_first"), F.max("date_fin").alias("_last"))
-        .groupBy("client_id").agg(
-            F.min("_first").alias("first_subscription_date"),
-            F.max("_last").alias("last_subscription_date"),
-            F.count("id").alias("total_subscriptions"),
-        )
-    )
-    period_owner = periods.distinct()
     paid = distinct_rows(paiements).select("abonnement_id", "montant").where(F.col("abonnement_id").isNotNull())
-    # Pre-aggregate per period before joining to the period's owner.
-    per_period_revenue = paid.groupBy("abonnement_id").agg(F.sum("montant").alias("_rev"), F.count(F.lit(1)).alias("_n"))
-    revenue = (
-        per_period_revenue.join(period_owner, per_period_revenue["abonnement_id"] == period_owner["id"])
-        .groupBy("client_id").agg(F.sum("_rev").alias("_revenue"))
+    per_period_revenue = paid.groupBy("abonnement_id").agg(F.sum("montant").alias("_rev"))
+    # One pipeline over the periods: per (client, period) dates, the period's revenue joined on
+    # its id, then per-client figures, so the periods are scanned and shuffled once.
+    per_period = abonnements.groupBy("client_id", "id").agg(
+        F.min("date_debut").alias("_first"), F.max("date_fin").alias("_last")
+    ).join(per_period_revenue, F.col("id") == F.col("abonnement_id"), "left")
+    per_client_periods = per_period.groupBy("client_id").agg(
+        F.min("_first").alias("first_subscription_date"),
+        F.max("_last").alias("last_subscription_date"),
+        F.count("id").alias("total_subscriptions"),
+        F.sum("_rev").alias("_revenue"),
     )
     fb = distinct_rows(feedback).groupBy("client_id").agg(
         F.max("date_soumission").alias("last_feedback_date"),
@@ -232,7 +227,6 @@ def fact_customer_lifecycle(
     joined = (
         base.join(names, F.col("agent_id") == F.col("_agent_id"), "left")
         .join(per_client_periods, "client_id", "left")
-        .join(revenue, "client_id", "left")
         .join(fb, "client_id", "left")
     )
     first, last = F.col("first_subscription_date"), F.col("last_subscription_date")
