@@ -191,13 +191,14 @@ def latest_end_on_or_before_start(abonnements: DataFrame) -> DataFrame:
     An as-of lookup over the distinct (client, day) events only: ends and starts are merged
     and a running max runs per client, bounded by the client's number of distinct days.
     """
-    ends = abonnements.where(F.col("date_fin").isNotNull()).select(
-        "client_id", F.col("date_fin").alias("_day"), F.lit(0).alias("_q")
-    ).distinct()
-    starts = abonnements.where(F.col("date_debut").isNotNull()).select(
-        "client_id", F.col("date_debut").alias("_day"), F.lit(1).alias("_q")
-    ).distinct()
-    events = ends.unionByName(starts)
+    # One scan: each period emits its end (kind 0) and its start (kind 1).
+    events = abonnements.select(
+        "client_id",
+        F.explode(F.array(
+            F.struct(F.col("date_fin").alias("_day"), F.lit(0).alias("_q")),
+            F.struct(F.col("date_debut").alias("_day"), F.lit(1).alias("_q")),
+        )).alias("_e"),
+    ).select("client_id", "_e._day", "_e._q").where(F.col("_day").isNotNull()).distinct()
     w = Window.partitionBy("client_id").orderBy("_day", "_q").rowsBetween(Window.unboundedPreceding, 0)
     ran = events.select("client_id", "_day", "_q", F.max(F.when(F.col("_q") == 0, F.col("_day"))).over(w).alias("_latest"))
     return ran.where(F.col("_q") == 1).select("client_id", F.col("_day").alias("date_debut"), "_latest")

@@ -67,33 +67,51 @@ def check_not_null(tables: Tables) -> DataFrame:
     return _union(parts)
 
 
+def _facts_per_table(tables: Tables, items: dict[str, list[F.Column]], fields: list[str]) -> DataFrame:
+    """One scan per table: each row emits the non-NULL structs of its table's ``items``, exploded."""
+    return _union([
+        tables[table].select(
+            F.explode(F.filter(F.array(*cols), lambda x: x.isNotNull())).alias("_f")
+        ).select(*[F.col(f"_f.{f}").alias(f) for f in fields])
+        for table, cols in items.items()
+    ])
+
+
 def check_unique(tables: Tables) -> DataFrame:
-    """One row per declared key and non-NULL value stored more than once, with its occurrences."""
-    facts = []
+    """One row per declared key and non-NULL value stored more than once, with its occurrences.
+
+    Each table is scanned once, emitting one (table, key, value) fact per declared key.
+    """
+    items: dict[str, list[F.Column]] = {}
     for table, column in UNIQUE_TESTS:
-        facts.append(tables[table].select(
+        items.setdefault(table, []).append(F.when(F.col(column).isNotNull(), F.struct(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), _text(F.col(column)).alias("key_value")
-        ).where(F.col("key_value").isNotNull()))
+        )))
     for table, (a, b) in UNIQUE_PAIRS:
-        facts.append(tables[table].where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
+        items.setdefault(table, []).append(F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.struct(
             F.lit(table).alias("table_name"), F.lit(f"{a},{b}").alias("column_name"),
             F.concat_ws("|", _text(F.col(a)), _text(F.col(b))).alias("key_value"),
-        ))
-    counted = _union(facts).groupBy("table_name", "column_name", "key_value").agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
+        )))
+    facts = _facts_per_table(tables, items, ["table_name", "column_name", "key_value"])
+    counted = facts.groupBy("table_name", "column_name", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
     return counted.where(F.col("occurrences") > 1)
 
 
 def check_relationships(tables: Tables) -> DataFrame:
-    """One row per declared relationship and non-NULL child key with no parent id, with the child rows holding it."""
-    children = _union([
-        tables[child].where(F.col(column).isNotNull()).select(
+    """One row per declared relationship and non-NULL child key with no parent id, with the child rows holding it.
+
+    Each child table is scanned once (one fact per declared relationship), the facts are
+    counted per value, and the counts are anti-joined with the parents' ids.
+    """
+    items: dict[str, list[F.Column]] = {}
+    for child, column, parent in RELATIONSHIP_TESTS:
+        items.setdefault(child, []).append(F.when(F.col(column).isNotNull(), F.struct(
             F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), F.lit(parent).alias("_parent"),
             _text(F.col(column)).alias("orphan_value"),
-        )
-        for child, column, parent in RELATIONSHIP_TESTS
-    ]).groupBy("table_name", "column_name", "_parent", "orphan_value").agg(F.count(F.lit(1)).alias("rows"))
+        )))
+    children = _facts_per_table(tables, items, ["table_name", "column_name", "_parent", "orphan_value"]).groupBy(
+        "table_name", "column_name", "_parent", "orphan_value"
+    ).agg(F.count(F.lit(1)).alias("rows"))
     parents = _union([
         tables[parent].select(F.lit(parent).alias("_parent"), _text(F.col("id")).alias("orphan_value"))
         for parent in sorted({p for _, _, p in RELATIONSHIP_TESTS})
