@@ -116,9 +116,18 @@ def check_relationships(tables: Tables) -> DataFrame:
         tables[parent].select(F.lit(parent).alias("_parent"), _text(F.col("id")).alias("orphan_value"))
         for parent in sorted({p for _, _, p in RELATIONSHIP_TESTS})
     ]).distinct()
-    return children.join(parents, ["_parent", "orphan_value"], "left_anti").select(
-        "table_name", "column_name", "orphan_value", "rows"
-    )
+    return _without_parent(children, parents, "orphan_value").select("table_name", "column_name", "orphan_value", "rows")
+
+
+def _without_parent(counts: DataFrame, parents: DataFrame, value: str) -> DataFrame:
+    """Rows of ``counts`` whose (_parent, value) has no parent id.
+
+    Written as an outer join and a NULL filter: an anti join here would be pushed below the
+    aggregation and the union of child tables, repeating the parents' scan for every child.
+    """
+    found = parents.select(F.col("_parent").alias("_pp"), F.col(value).alias("_pv"), F.lit(True).alias("_found"))
+    joined = counts.join(found, (F.col("_parent") == F.col("_pp")) & (F.col(value) == F.col("_pv")), "left")
+    return joined.where(F.col("_found").isNull()).drop("_pp", "_pv", "_found")
 
 
 def check_accepted_values(tables: Tables) -> DataFrame:
@@ -192,7 +201,10 @@ def quality_report(tables: Tables) -> DataFrame:
         tables[parent].select(F.lit(parent).alias("parent"), _text(F.col("id")).alias("value"))
         for parent in sorted({p for _, _, p in RELATIONSHIP_TESTS})
     ]).distinct()
-    orphans = counted.where(F.col("test") == "relationships").join(parent_ids, ["parent", "value"], "left_anti")
+    orphans = _without_parent(
+        counted.where(F.col("test") == "relationships").withColumnRenamed("parent", "_parent"),
+        parent_ids.withColumnRenamed("parent", "_parent"), "value",
+    ).withColumnRenamed("_parent", "parent")
     failing = counted.where(F.col("test") != "relationships").unionByName(orphans)
     failures = failing.groupBy("test", "table_name", "column_name").agg(
         F.sum(F.when(F.col("test").isin("not_null", "relationships", "accepted_range"), F.col("n"))
