@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed files: payment ingestion and running KPIs."""
