@@ -8,9 +8,9 @@ restart neither loses nor repeats rows.
 - ``ingest_payments``: quarantine rows failing conformance and upsert the rest by payment id
   (the last version in stored order wins: landed file name, then row within the file). The table is a change log per batch plus compacted snapshots;
   readers merge the latest snapshot with later batches (merge on read).
-- ``running_monthly_revenue``: collected revenue per month over distinct successful payments.
-  Distinct rows are kept in a store partitioned by month; each batch adds only rows not seen
-  before and recomputes only the months it touched, so late rows for an old month update it.
+- ``running_monthly_revenue``: collected revenue per month over distinct successful payments,
+  with streaming de-duplication and additive per-batch deltas, so late rows for an old month
+  update it.
 - ``running_feedback_nps``: NPS per month with Spark's stateful de-duplication and aggregation.
 """
 
@@ -141,58 +141,70 @@ def running_monthly_revenue(
     spark: SparkSession, landing: str, state_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the revenue stream over everything landed so far and return month, collected_revenue,
-    successful_payments and paying_clients."""
-    seen_dir, result_dir = f"{state_dir}/seen", f"{state_dir}/result"
-    seen_schema = StructType(
-        SCHEMAS["paiements"].fields + [StructField("month", StringType()), StructField("batch", LongType())]
-    )
+    successful_payments and paying_clients.
+
+    Exact repeats are removed by Spark's streaming de-duplication (keyed state in the
+    checkpoint, so each batch costs lookups for its own rows only). Each batch then writes
+    additive deltas per month; paying clients are counted through a store of (month, client)
+    pairs, of which a batch adds only the pairs not seen in earlier batches. The result is the
+    sum of the deltas, so late rows for an old month simply add to that month.
+    """
+    pairs_dir, deltas_dir = f"{state_dir}/pairs", f"{state_dir}/deltas"
+    pair_schema = StructType([StructField("client_id", StringType()), StructField("month", StringType()),
+                              StructField("batch", LongType())])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("montant") > 0).select(*PAYMENT_COLUMNS).distinct().withColumn(
-            "month", F.date_format("date_paiement", "yyyy-MM")
-        )
-        months = [r["month"] for r in rows.select("month").distinct().collect()]
+        fresh = batch.withColumn("month", F.date_format("date_paiement", "yyyy-MM"))
+        months = [r["month"] for r in fresh.select("month").distinct().collect()]
         if not months:
             return
         known = [m for m in months if m is not None]
         in_months = F.col("month").isin(known) if known else F.lit(False)
         if None in months:
             in_months = in_months | F.col("month").isNull()
-        earlier = None
-        if path_exists(spark, seen_dir):
-            earlier = (
-                spark.read.schema(seen_schema).parquet(seen_dir).where(in_months & (F.col("batch") < batch_id))
+        pairs = fresh.where(F.col("client_id").isNotNull()).select("month", "client_id").distinct()
+        if path_exists(spark, pairs_dir):
+            earlier = spark.read.schema(pair_schema).parquet(pairs_dir).where(
+                in_months & (F.col("batch") < batch_id)
+            ).select(F.col("month").alias("_m"), F.col("client_id").alias("_c"))
+            pairs = pairs.join(
+                earlier, F.col("month").eqNullSafe(F.col("_m")) & (F.col("client_id") == F.col("_c")), "left_anti"
             )
-        fresh = rows
-        if earlier is not None:
-            cond = [rows[c].eqNullSafe(earlier[c]) for c in PAYMENT_COLUMNS]
-            fresh = rows.join(earlier, cond, "left_anti")
         (
-            fresh.withColumn("batch", F.lit(batch_id).cast("long"))
+            pairs.withColumn("batch", F.lit(batch_id).cast("long"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "batch").parquet(seen_dir)
+            .partitionBy("month", "batch").parquet(pairs_dir)
         )
-        touched = spark.read.schema(seen_schema).parquet(seen_dir).where(in_months & (F.col("batch") <= batch_id))
-        totals = touched.groupBy("month").agg(
-            F.sum("montant").cast("long").alias("collected_revenue"),
-            F.count(F.lit(1)).alias("successful_payments"),
-            F.countDistinct("client_id").alias("paying_clients"),
+        new_pairs = spark.read.schema(pair_schema).parquet(pairs_dir).where(in_months & (F.col("batch") == batch_id))
+        money = fresh.groupBy("month").agg(
+            F.sum("montant").cast("long").alias("collected_revenue"), F.count(F.lit(1)).alias("successful_payments")
         )
-        totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(result_dir)
+        clients = new_pairs.groupBy("month").agg(F.count(F.lit(1)).alias("paying_clients"))
+        money.join(clients, money["month"].eqNullSafe(clients["month"]), "left").select(
+            money["month"], "collected_revenue", "successful_payments",
+            F.coalesce("paying_clients", F.lit(0)).alias("paying_clients"),
+        ).write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}")
 
-    query = (
+    rows = (
         read_landed_stream(spark, landing, "paiements", max_files_per_trigger)
-        .writeStream.foreachBatch(update)
+        .where(F.col("montant") > 0)
+        .select(*PAYMENT_COLUMNS)
+        .dropDuplicates()
+    )
+    query = (
+        rows.writeStream.foreachBatch(update)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    schema = "collected_revenue bigint, successful_payments bigint, paying_clients bigint, month string"
-    if not path_exists(spark, result_dir):
-        return spark.createDataFrame([], schema).select("month", "collected_revenue", "successful_payments", "paying_clients")
-    return spark.read.schema(schema).parquet(result_dir).select(
-        "month", "collected_revenue", "successful_payments", "paying_clients"
+    schema = "month string, collected_revenue bigint, successful_payments bigint, paying_clients bigint, batch int"
+    if not path_exists(spark, deltas_dir):
+        return spark.createDataFrame([], schema).drop("batch")
+    return spark.read.schema(schema).parquet(deltas_dir).groupBy("month").agg(
+        F.sum("collected_revenue").cast("long").alias("collected_revenue"),
+        F.sum("successful_payments").cast("long").alias("successful_payments"),
+        F.sum("paying_clients").cast("long").alias("paying_clients"),
     )
 
 
