@@ -45,3 +45,21 @@ def test_identity_normalisation(spark):
     df = spark.createDataFrame(rows, "id string, email string, telephone string")
     got = {r["client_id"]: (r["cluster_id"], r["cluster_size"]) for r in graph.client_identity_clusters(df).collect()}
     assert got == {"c1": ("c1", 3), "c2": ("c1", 3), "c3": ("c1", 3)}
+
+
+def test_a_third_sharing_one_phone(spark):
+    # Made-up subscribers: every third one gives the same phone, the others unique phones and
+    # emails; pairs of namesakes share an email.
+    rows = []
+    for i in range(900):
+        phone = "+229 90 00 00 00" if i % 3 == 0 else f"229{i:08d}"
+        email = f"user{i // 2}@x.com" if i % 3 != 0 else f"solo{i}@x.com"
+        rows.append((f"c{i:04d}", email, phone))
+    df = spark.createDataFrame(rows, "id string, email string, telephone string")
+    got = {r["client_id"]: (r["cluster_id"], r["cluster_size"]) for r in graph.client_identity_clusters(df).collect()}
+    hot = [f"c{i:04d}" for i in range(0, 900, 3)]
+    assert all(got[c] == ("c0000", 300) for c in hot)
+    # An email pair that never touches the shared phone forms its own cluster of two.
+    assert got["c0004"] == ("c0004", 2) and got["c0005"] == ("c0004", 2)
+    edges = graph.star_edges(df.select("id", graph.normalised_phone(df["telephone"]).alias("p")), "id", "p")
+    assert edges.count() == 299
