@@ -24,70 +24,85 @@ from fibremart.sources.tables import Sources, read_in_stored_order
 # ---- dimensions -------------------------------------------------------------------------------
 
 def dim_agents(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Sales-agent dimension: copied attributes, hiring period and tenure in days (negative if hired later)."""
     return dims.dim_agents(Sources(spark, source_dir)["agents"], as_of)
 
 
 def dim_technicians(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Installer dimension: copied attributes, hiring period and tenure in days."""
     return dims.dim_technicians(Sources(spark, source_dir)["techniciens"], as_of)
 
 
 def dim_clients(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Subscriber dimension: profile, acquisition period, tenure and geographic zone."""
     return dims.dim_clients(Sources(spark, source_dir)["abonnes"], as_of)
 
 
 def dim_boxes(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Router dimension: standard model name, tier of the exact raw name and age in days."""
     return dims.dim_boxes(Sources(spark, source_dir)["boxes"], as_of)
 
 
 def dim_subscription_plans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plan dimension: tier and bandwidth by monthly price, and annual value."""
     return dims.dim_subscription_plans(Sources(spark, source_dir)["forfaits"])
 
 
 # ---- facts ------------------------------------------------------------------------------------
 
 def fact_submissions(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Installation requests with calendar context and the peak-period flag (day >= 25 or <= 8)."""
     return facts.fact_submissions(Sources(spark, source_dir)["soumissions"], as_of)
 
 
 def fact_installations(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Visits with crew, calendar parts per date role, delay, lead time and outcome flags."""
     src = Sources(spark, source_dir)
     return facts.fact_installations(src["installations"], src["installation_techniciens"], as_of)
 
 
 def fact_subscriptions(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Paid periods with calendar parts, activity (end >= as_of), length, value and days remaining."""
     src = Sources(spark, source_dir)
     return facts.fact_subscriptions(src["abonnements"], src["forfaits"], as_of)
 
 
 def fact_payments(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Payments with calendar parts, success flag (amount > 0), simplified type and amount band."""
     return facts.fact_payments(Sources(spark, source_dir)["paiements"], as_of)
 
 
 def fact_feedback(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Feedback with calendar parts, rating categories, NPS class and completeness."""
     return facts.fact_feedback(Sources(spark, source_dir)["feedback"], as_of)
 
 
 # ---- marts ------------------------------------------------------------------------------------
 
 def fact_monthly_revenue(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly collected revenue against revenue expected from periods starting that month."""
     src = Sources(spark, source_dir)
     return marts.fact_monthly_revenue(src["paiements"], src["abonnements"], src["forfaits"], as_of)
 
 
 def fact_customer_ltv(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Per-client lifetime value over distinct successful payments, with recency status and value segment."""
     return marts.fact_customer_ltv(Sources(spark, source_dir)["paiements"], as_of)
 
 
 def fact_payment_success_rate(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Payment success by count and by amount per payment month and simplified payment type."""
     return marts.fact_payment_success_rate(Sources(spark, source_dir)["paiements"], as_of)
 
 
 def fact_customer_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sign-up funnel per acquisition month, zone and agent name, with the agent's share of the month."""
     src = Sources(spark, source_dir)
     return marts.fact_customer_acquisition(src["abonnes"], src["agents"], src["abonnements"], src["paiements"])
 
 
 def fact_customer_lifecycle(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """One profile per subscriber, including those who never subscribed."""
     src = Sources(spark, source_dir)
     return marts.fact_customer_lifecycle(
         src["abonnes"], src["agents"], src["abonnements"], src["paiements"], src["feedback"], as_of
@@ -95,10 +110,12 @@ def fact_customer_lifecycle(spark: SparkSession, source_dir: str, as_of: date =
 
 
 def fact_installation_efficiency(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly completion, punctuality and failure rates by planned month, with month-over-month change."""
     return marts.fact_installation_efficiency(Sources(spark, source_dir)["installations"], as_of)
 
 
 def fact_technician_performance(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Weighted scorecard per installer, idle ones included (counts 0, score NULL, 'Poor')."""
     src = Sources(spark, source_dir)
     return marts.fact_technician_performance(
         src["techniciens"], src["installations"], src["installation_techniciens"], as_of
@@ -106,11 +123,13 @@ def fact_technician_performance(spark: SparkSession, source_dir: str, as_of: dat
 
 
 def fact_customer_satisfaction(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """NPS and satisfaction per feedback month and client zone, with change from the zone's previous month."""
     src = Sources(spark, source_dir)
     return marts.fact_customer_satisfaction(src["feedback"], src["abonnes"], as_of)
 
 
 def fact_churn_analysis(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Per-client churn counts, churned revenue (monthly price of churned periods), rate and segments."""
     src = Sources(spark, source_dir)
     return marts.fact_churn_analysis(src["abonnements"], src["forfaits"], as_of)
 
@@ -118,20 +137,24 @@ def fact_churn_analysis(spark: SparkSession, source_dir: str, as_of: date = DEFA
 # ---- analyses ---------------------------------------------------------------------------------
 
 def monthly_renewal_rate(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Per end month, the percentage of ended periods whose client has a period starting on that end date."""
     return analyses.monthly_renewal_rate(Sources(spark, source_dir)["abonnements"], as_of)
 
 
 def installation_business_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean Monday-to-Friday days (both ends counted) from request to completed visit; one row."""
     src = Sources(spark, source_dir)
     return analyses.installation_business_delay(src["soumissions"], src["installations"])
 
 
 def satisfaction_by_box_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean product and technician ratings per raw router model, pairing feedback and routers on the client."""
     src = Sources(spark, source_dir)
     return analyses.satisfaction_by_box_model(src["feedback"], src["boxes"])
 
 
 def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row of stored-row counts per table, completed visits, periods by duration and the sign-up range."""
     src = Sources(spark, source_dir)
     return analyses.load_summary(
         src["agents"], src["techniciens"], src["abonnes"], src["installations"], src["abonnements"],
@@ -140,54 +163,70 @@ def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_new_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscribers created per calendar month ('yyyy-MM'), with no calendar limit."""
     return analyses.monthly_new_clients(Sources(spark, source_dir)["abonnes"])
 
 
 def active_subscriptions(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Periods running on ``as_of``: started on or before it and ending on or after it."""
     return analyses.active_subscriptions(Sources(spark, source_dir)["abonnements"], as_of)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of each first-period cohort covered by a period k months after the cohort month starts."""
     return analyses.cohort_retention(Sources(spark, source_dir)["abonnements"], as_of)
 
 
 def subscription_tenure_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge each subscriber's periods into continuous spells (touching or overlapping periods join)."""
     return analyses.subscription_tenure_spells(Sources(spark, source_dir)["abonnements"])
 
 
 def customer_status_history(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Month-end counts of subscribers by lifecycle status (Active, At Risk, Churned)."""
     return analyses.customer_status_history(Sources(spark, source_dir)["abonnements"], as_of)
 
 
 def plan_change_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plan transitions between each subscriber's consecutive periods, per month of the later period."""
     src = Sources(spark, source_dir)
     return analyses.plan_change_flows(src["abonnements"], src["forfaits"])
 
 
 def billing_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per period: expected bill (25000 for a subscriber's first period, else price x months) against amounts
+    collected and refunded on it, with a status.
+    """
     src = Sources(spark, source_dir)
     return analyses.billing_reconciliation(src["abonnements"], src["forfaits"], src["paiements"])
 
 
 def unpaid_periods(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Started periods with no successful payment linked, with days since start and failed attempts."""
     src = Sources(spark, source_dir)
     return analyses.unpaid_periods(src["abonnements"], src["paiements"], as_of)
 
 
 def installation_backlog(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Open requests (filed by ``as_of``, no visit completed by then) with their wait in business days."""
     src = Sources(spark, source_dir)
     return analyses.installation_backlog(src["soumissions"], src["installations"], as_of)
 
 
 def failed_payment_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, failed payments (amount 0, linked to a period) and how many a successful retry for the same
+    client and period recovered within ``window_days`` days.
+    """
     return analyses.failed_payment_recovery(Sources(spark, source_dir)["paiements"])
 
 
 def deduplicate_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per payment id: the last stored version, its number of versions and whether they conflict."""
     return analyses.deduplicate_payments(read_in_stored_order(spark, source_dir, "paiements"))
 
 
 def monthly_kpi_scorecard(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """One row per month from ``first_month`` to ``as_of``'s month with the headline KPIs; 0 for empty months."""
     src = Sources(spark, source_dir)
     return analyses.monthly_kpi_scorecard(
         src["abonnes"], src["paiements"], src["abonnements"], src["forfaits"], src["installations"], src["feedback"],
@@ -196,6 +235,7 @@ def monthly_kpi_scorecard(spark: SparkSession, source_dir: str, as_of: date = DE
 
 
 def zone_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare zones on subscribers, paying subscribers, revenue, visit completion and satisfaction."""
     src = Sources(spark, source_dir)
     return analyses.zone_performance(
         src["abonnes"], src["paiements"], src["soumissions"], src["installations"], src["feedback"]
@@ -203,16 +243,19 @@ def zone_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def agent_scorecard(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Per sales agent (by id, so namesakes stay apart): subscribers signed, converted, active and revenue."""
     src = Sources(spark, source_dir)
     return analyses.agent_scorecard(src["agents"], src["abonnes"], src["abonnements"], src["paiements"], as_of)
 
 
 def box_model_experience(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Per standard router model: routers, subscribers, their mean ratings and the churn of their periods."""
     src = Sources(spark, source_dir)
     return analyses.box_model_experience(src["boxes"], src["feedback"], src["abonnements"], as_of)
 
 
 def client_360(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """One wide row per subscriber: zone, lifetime value, churn, current router and latest feedback."""
     src = Sources(spark, source_dir)
     return analyses.client_360(
         src["abonnes"], src["paiements"], src["abonnements"], src["forfaits"], src["boxes"], src["feedback"], as_of
@@ -222,22 +265,27 @@ def client_360(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
 # ---- data quality -----------------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per stored row and declared not-null column holding NULL: table_name, column_name, row_id."""
     return quality.check_not_null(Sources(spark, source_dir).all())
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per declared key and non-NULL value stored more than once, with its occurrences."""
     return quality.check_unique(Sources(spark, source_dir).all())
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per declared relationship and non-NULL child key with no parent id, with the child rows holding it."""
     return quality.check_relationships(Sources(spark, source_dir).all())
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per declared list and distinct non-NULL value outside it, with its occurrences."""
     return quality.check_accepted_values(Sources(spark, source_dir).all())
 
 
 def check_accepted_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per stored row and declared range column whose value lies outside the inclusive range."""
     return quality.check_accepted_range(Sources(spark, source_dir).all())
 
 
@@ -250,20 +298,26 @@ def quality_report(spark: SparkSession, source_dir: str, out_dir: str | None = N
 
 
 def audit_installation_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits whose planned date is not 2-7 business days after the request, or (when there was a call) whose call
+    is not 1-2 business days before the visit; first broken rule only.
+    """
     src = Sources(spark, source_dir)
     return quality.audit_installation_dates(src["soumissions"], src["installations"])
 
 
 def audit_subscription_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods whose length differs by more than ``tolerance_days`` from 30 days per month of duration."""
     return quality.audit_subscription_durations(Sources(spark, source_dir)["abonnements"])
 
 
 def audit_payment_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments breaking the billing rules: initial fee, renewal = price x months, known type."""
     src = Sources(spark, source_dir)
     return quality.audit_payment_amounts(src["paiements"], src["abonnements"], src["forfaits"])
 
 
 def audit_staff_hire_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscribers signed by an agent hired later, and crew members hired after the visit's request date."""
     src = Sources(spark, source_dir)
     return quality.audit_staff_hire_dates(
         src["abonnes"], src["agents"], src["installation_techniciens"], src["installations"], src["soumissions"],
@@ -279,6 +333,7 @@ def conform_source(spark: SparkSession, source_dir: str, out_dir: str | None = N
 def kpi_threshold_alerts(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, bounds=quality.DEFAULT_INSTALLATION_BOUNDS
 ) -> DataFrame:
+    """Monthly completion, punctuality and failure rates by planned month, with month-over-month change."""
     mart = marts.fact_installation_efficiency(Sources(spark, source_dir)["installations"], as_of)
     return quality.kpi_threshold_alerts(mart, "installation_month", bounds)
 
@@ -334,15 +389,18 @@ def write_by_zone(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS
 # ---- derivations ------------------------------------------------------------------------------
 
 def open_submissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One installation request per subscriber, dated at sign-up, with status 'soumis'."""
     return derivations.open_submissions(Sources(spark, source_dir)["abonnes"])
 
 
 def attach_boxes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill each subscriber's router serial with their latest router (by manufacture date, then serial)."""
     src = Sources(spark, source_dir)
     return derivations.attach_boxes(src["abonnes"], src["boxes"])
 
 
 def resolve_feedback_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Set each feedback row's client from its visit's request; rows with an unknown visit or request drop out."""
     src = Sources(spark, source_dir)
     return derivations.resolve_feedback_clients(src["feedback"], src["installations"], src["soumissions"])
 
@@ -350,10 +408,12 @@ def resolve_feedback_clients(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- graphs -----------------------------------------------------------------------------------
 
 def client_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriber records of the same person, linked transitively through a shared email or phone."""
     return graph.client_identity_clusters(Sources(spark, source_dir)["abonnes"])
 
 
 def crew_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of installers connected by shared visits, transitively; lone installers form their own."""
     return graph.crew_components(Sources(spark, source_dir)["installation_techniciens"])
 
 
@@ -386,14 +446,17 @@ def stream_feedback_nps(spark: SparkSession, source_dir: str, work_dir: str | No
 # ---- approximate aggregates -------------------------------------------------------------------
 
 def approx_installation_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per planned month, completed visits and the approximate median and 90th percentile delay in days."""
     return approx.approx_installation_delay_quantiles(Sources(spark, source_dir)["installations"])
 
 
 def approx_monthly_paying_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payment month, an estimate of distinct paying subscribers and the exact successful payment rows."""
     return approx.approx_monthly_paying_clients(Sources(spark, source_dir)["paiements"])
 
 
 def approx_payment_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payment month and stored payment type, approximate median, 90th and 99th percentile amounts."""
     return approx.approx_payment_amount_quantiles(Sources(spark, source_dir)["paiements"])
 
 
@@ -422,24 +485,37 @@ def comment_sentiment_model(spark: SparkSession, source_dir: str, model_dir: str
 def monthly_revenue_forecast(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, horizon: int = 6
 ) -> DataFrame:
+    """Forecast collected revenue for the ``horizon`` months after ``as_of``'s month."""
     src = Sources(spark, source_dir)
     return planning.monthly_revenue_forecast(src["paiements"], src["abonnements"], src["forfaits"], as_of, horizon)
 
 
 def service_area_clusters(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    """One row per service area: hub position, subscribers, mean and 90th percentile distance to the hub."""
     return planning.service_area_clusters(Sources(spark, source_dir)["abonnes"], k)
 
 
 def technician_weekly_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per installer and week (Monday of the planned date's week): visits assigned, completed, completed on time,
+    and the share completed on time. Assignments are distinct (visit, installer) pairs whose visit exists.
+    """
     src = Sources(spark, source_dir)
     return analyses.technician_weekly_workload(src["installations"], src["installation_techniciens"])
 
 
 def late_payment_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per start month of the billed period: successful renewal payments, how many were paid after the period
+    started, how many more than ``late_after_days`` days after, and the mean delay of the late ones. Over
+    distinct payment rows linked to a known period.
+    """
     src = Sources(spark, source_dir)
     return analyses.late_payment_report(src["paiements"], src["abonnements"])
 
 
 def visit_retry_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per request month ('yyyy-MM' of the request date): requests with at least one visit, those whose first
+    visit (earliest planned date, then id) was not completed, those that got a second visit after such a
+    failure, and requests completed by any visit, with their rates.
+    """
     src = Sources(spark, source_dir)
     return analyses.visit_retry_report(src["soumissions"], src["installations"])
