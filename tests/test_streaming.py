@@ -101,3 +101,18 @@ def test_running_nps_across_batches(spark, data_root, tmp_path):
     assert_same_rows(result, payments.STREAM_FEEDBACK_NPS_SQL, folder)
 
 
+
+
+def test_running_nps_across_a_restart(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    files = _land_in_parts(f"{folder}/feedback.parquet", tmp_path / "all", 4)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    root = str(tmp_path / "run")
+    for f in files[:2]:
+        (landing / f.rsplit("/", 1)[1]).write_bytes(open(f, "rb").read())
+    payments.running_feedback_nps(spark, str(landing), f"{root}/s", f"{root}/cp")
+    for f in files[2:]:
+        (landing / f.rsplit("/", 1)[1]).write_bytes(open(f, "rb").read())
+    result = payments.running_feedback_nps(spark, str(landing), f"{root}/s", f"{root}/cp")
+    assert_same_rows(result, payments.STREAM_FEEDBACK_NPS_SQL, folder)
