@@ -171,29 +171,33 @@ def quality_report(tables: Tables) -> DataFrame:
     table, column, value); relationship values are then anti-joined with the parents' ids.
     """
     spark = next(iter(tables.values())).sparkSession
-    fact = "struct<test:string,column_name:string,parent:string,value:string>"
-    plans: dict[str, list[F.Column]] = {}
-
-    def emit(table: str, cond: F.Column, test: str, column: str, value: F.Column, parent: str | None = None) -> None:
-        item = F.struct(F.lit(test).alias("test"), F.lit(column).alias("column_name"),
-                        F.lit(parent).cast("string").alias("parent"), value.cast("string").alias("value"))
-        plans.setdefault(table, []).append(F.when(cond, item))
+    plans: dict[str, list[str]] = {}
+
+    def emit(table: str, cond: str, test: str, column: str, value: str, parent: str | None = None) -> None:
+        # Each fact is one SQL CASE expression, so a table's facts are built in a single call.
+        parent_sql = f"'{parent}'" if parent else "CAST(NULL AS STRING)"
+        plans.setdefault(table, []).append(
+            f"CASE WHEN {cond} THEN named_struct('test', '{test}', 'column_name', '{column}', "
+            f"'parent', {parent_sql}, 'value', CAST({value} AS STRING)) END"
+        )
 
     for table, column in not_null_tests():
-        emit(table, F.col(column).isNull(), "not_null", column, F.lit(None))
+        emit(table, f"`{column}` IS NULL", "not_null", column, "NULL")
     for table, column in UNIQUE_TESTS:
-        emit(table, F.col(column).isNotNull(), "unique", column, F.col(column))
+        emit(table, f"`{column}` IS NOT NULL", "unique", column, f"`{column}`")
     for child, column, parent in RELATIONSHIP_TESTS:
-        emit(child, F.col(column).isNotNull(), "relationships", column, F.col(column), parent)
+        emit(child, f"`{column}` IS NOT NULL", "relationships", column, f"`{column}`", parent)
     for table, column, values in ACCEPTED_VALUES:
-        emit(table, F.col(column).isNotNull() & ~F.col(column).isin(*values), "accepted_values", column, F.col(column))
+        listed = ", ".join(_sql_literal(v) for v in values)
+        emit(table, f"`{column}` IS NOT NULL AND `{column}` NOT IN ({listed})", "accepted_values", column, f"`{column}`")
     for table, column, lo, hi in ACCEPTED_RANGES:
-        emit(table, ~F.col(column).between(lo, hi), "accepted_range", column, F.lit(None))
+        emit(table, f"NOT (`{column}` BETWEEN {lo} AND {hi})", "accepted_range", column, "NULL")
 
     facts = _union([
-        tables[table].select(F.lit(table).alias("table_name"), F.explode(
-            F.filter(F.array(*items).cast(f"array<{fact}>"), lambda x: x.isNotNull())
-        ).alias("f")).select("table_name", "f.*")
+        tables[table].select(
+            F.lit(table).alias("table_name"),
+            F.explode(F.expr(f"filter(array({', '.join(items)}), x -> x IS NOT NULL)")).alias("f"),
+        ).select("table_name", "f.*")
         for table, items in plans.items()
     ])
     counted = facts.groupBy("test", "table_name", "column_name", "parent", "value").agg(F.count(F.lit(1)).alias("n"))
