@@ -136,12 +136,20 @@ def cohort_retention(abonnements: DataFrame, as_of: date) -> DataFrame:
     Each period is expanded only over the offsets it covers (bounded by its own length), and
     (cohort, client, offset) triples are de-duplicated before counting.
     """
-    periods = abonnements.select("client_id", "date_debut", "date_fin")
-    cohorts = periods.groupBy("client_id").agg(F.min("date_debut").alias("_first")).select(
-        "client_id", _month_index("_first").alias("_ci")
+    periods = abonnements.where(F.col("date_debut").isNotNull()).select(
+        "client_id", "date_debut", "date_fin", _month_index("date_debut").alias("_mi")
     )
+    # The cohort reaches each period through one row per (client, start month), so a client with
+    # very many periods is spread over its months instead of forming one join key.
+    start_months = periods.select("client_id", "_mi").distinct()
+    with_cohort = start_months.select(
+        "client_id", "_mi", F.min("_mi").over(Window.partitionBy("client_id")).alias("_ci")
+    )
+    cohorts = with_cohort.select("client_id", "_ci").distinct()
     last_offset_of = _month_index(F.lit(as_of)) - F.col("_ci")
-    covering = periods.where(F.col("date_fin") > F.col("date_debut")).join(cohorts, "client_id")
+    covering = periods.where(F.col("date_fin") > F.col("date_debut")).join(
+        with_cohort, ["client_id", "_mi"]
+    )
     k_lo = _month_index("date_debut") + F.when(F.dayofmonth("date_debut") > 1, 1).otherwise(0) - F.col("_ci")
     k_hi = F.least(
         _month_index("date_fin") - F.when(F.dayofmonth("date_fin") == 1, 1).otherwise(0) - F.col("_ci"),

@@ -173,9 +173,12 @@ def chain_subscription_periods(terms: DataFrame, installations: DataFrame, soumi
         F.when(F.col("sequence") == 1, F.lit(0)).otherwise(F.col("pause")).alias("_pause"),
         F.floor(F.col("sequence") / 64).alias("_block"),
     )
-    scanned = ordered_scan(eff, "client_id", "_block", "sequence", sum_cols=["duree_renouvellement", "_pause"])
+    # The visit rides on the per-(client, block) summary of the scan, not on a join by client.
+    scanned = ordered_scan(
+        eff, "client_id", "_block", "sequence", sum_cols=["duree_renouvellement", "_pause"], per_key=visit
+    ).where(F.col("date_realisation").isNotNull())
     offset = (F.col("cum_duree_renouvellement") - F.col("duree_renouvellement") + F.col("cum__pause")) * 30
-    dated = scanned.join(visit, "client_id").select(
+    dated = scanned.select(
         F.concat_ws("-", F.col("client_id"), F.col("sequence").cast("string")).alias("id"),
         "client_id", F.col("sequence").cast("int").alias("sequence"), "forfait_id", "installation_id",
         F.date_add("date_realisation", offset.cast("int")).alias("date_debut"),

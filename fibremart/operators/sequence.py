@@ -28,25 +28,34 @@ def ordered_scan(
     tie: str,
     sum_cols: Sequence[str] = (),
     lag_cols: Sequence[str] = (),
+    per_key: DataFrame | None = None,
 ) -> DataFrame:
     """Add per-key running columns in (day, tie) order.
 
     Adds ``seq`` (1-based position), ``cum_<c>`` (inclusive running sum of each ``sum_cols``
     column) and ``prev_<c>`` (the previous row's value of each ``lag_cols`` column, NULL for
     the first row of a key). ``tie`` should be unique within a key for a deterministic order.
+
+    ``per_key`` (one row per key) adds its other columns to every row; it is attached to the
+    (key, day) summary, so a key with very many rows still reaches its rows through one row
+    per day rather than as a single join key.
     """
     summary_aggs = [F.count(F.lit(1)).alias("_n")]
     summary_aggs += [F.sum(c).alias(f"_s_{c}") for c in sum_cols]
     if lag_cols:
         summary_aggs.append(F.max_by(F.struct(*[F.col(c) for c in lag_cols]), F.col(tie)).alias("_last"))
     summary = df.groupBy(key, day).agg(*summary_aggs)
+    extra: list[str] = []
+    if per_key is not None:
+        extra = [c for c in per_key.columns if c != key]
+        summary = summary.join(per_key, key, "left")
 
     before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before")]
     carry_cols += [F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_s_before_{c}") for c in sum_cols]
     if lag_cols:
         carry_cols.append(F.lag("_last").over(Window.partitionBy(key).orderBy(day)).alias("_carry"))
-    carry = summary.select(F.col(key).alias("_ck"), F.col(day).alias("_cd"), *carry_cols)
+    carry = summary.select(F.col(key).alias("_ck"), F.col(day).alias("_cd"), *carry_cols, *extra)
 
     inside = Window.partitionBy(key, day).orderBy(tie)
     running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -60,7 +69,7 @@ def ordered_scan(
     joined = local.join(
         carry, F.col(key).eqNullSafe(F.col("_ck")) & F.col(day).eqNullSafe(F.col("_cd")), "left"
     )
-    out_cols = [F.col(c) for c in df.columns]
+    out_cols = [F.col(c) for c in df.columns] + [F.col(c) for c in extra]
     out_cols.append((F.col("_n_before") + F.col("_rn")).alias("seq"))
     out_cols += [(F.col(f"_s_before_{c}") + F.col(f"_cum_{c}")).alias(f"cum_{c}") for c in sum_cols]
     out_cols += [
