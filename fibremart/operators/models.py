@@ -102,11 +102,13 @@ def churn_features(
     pay_at = cumulative_at(pays, starts_q, "client_id", "day", ["failed_payments", "paid_amount", "payments"])
     fb_at = cumulative_at(fb, ends, "client_id", "day", ["feedbacks", "_ps", "_ts", "low_ratings"])
     signup = abonnes.groupBy(F.col("id").alias("client_id")).agg(F.min(F.to_date("created_at")).alias("_signup"))
+    # The sign-up date rides on the per-(client, end day) totals, so every join below is keyed by
+    # (client, day) and a client with very many periods is spread over its days.
+    fb_at = fb_at.join(signup, "client_id", "left")
     rows = (
         base.join(prior, ["client_id", "date_debut"], "left")
         .join(pay_at.withColumnRenamed("day", "date_debut"), ["client_id", "date_debut"], "left")
         .join(fb_at.withColumnRenamed("day", "date_fin"), ["client_id", "date_fin"], "left")
-        .join(signup, "client_id", "left")
     )
     feedbacks = F.coalesce("feedbacks", F.lit(0))
     return rows.select(
