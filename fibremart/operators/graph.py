@@ -9,7 +9,8 @@ shrinks every round; the labels are checkpointed to the shared checkpoint folder
 lineage stays short and a lost executor only repeats the current round.
 
 Edges come from shared keys as stars (every member linked to the key's smallest member), never
-as all pairs within a group, so a key shared by a third of all rows still yields one edge per row.
+as all pairs within a group, so a key shared by a third of all rows still yields one edge per
+row, and the star join is salted so such a key is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -21,13 +22,22 @@ from fibremart.operators.joins import broadcast_if_small
 from fibremart.session import cut_lineage
 
 
-def star_edges(df: DataFrame, node: str, key: str) -> DataFrame:
-    """Edges (src, dst) linking each row's node to the smallest node sharing its non-NULL key."""
+def star_edges(df: DataFrame, node: str, key: str, salt_buckets: int = 64) -> DataFrame:
+    """Edges (src, dst) linking each row's node to the smallest node sharing its non-NULL key.
+
+    Members are salted by a hash of their node: the hub of a key is found per (key, salt) and
+    then per key, and members meet their hub on (key, salt). A key shared by a third of all
+    rows is therefore spread over ``salt_buckets`` tasks, and the hub side holds at most
+    ``salt_buckets`` rows per key.
+    """
     members = df.where(F.col(key).isNotNull() & F.col(node).isNotNull()).select(
-        F.col(node).alias("src"), F.col(key).alias("_k")
+        F.col(node).alias("src"), F.col(key).alias("_k"),
+        F.pmod(F.xxhash64(F.col(node)), F.lit(salt_buckets)).alias("_s"),
     )
-    hubs = members.groupBy("_k").agg(F.min("src").alias("dst"))
-    return members.join(hubs, "_k").where(F.col("src") != F.col("dst")).select("src", "dst")
+    per_salt = members.groupBy("_k", "_s").agg(F.min("src").alias("_m"))
+    hub = per_salt.groupBy("_k").agg(F.min("_m").alias("dst"))
+    hubs = per_salt.select("_k", "_s").join(hub, "_k")
+    return members.join(hubs, ["_k", "_s"]).where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
