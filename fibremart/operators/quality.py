@@ -56,11 +56,12 @@ def check_not_null(tables: Tables) -> DataFrame:
     parts = []
     for table, columns in by_table.items():
         df = tables[table]
-        flags = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
+        # One SQL expression per table: the names of the declared columns that are NULL in the row.
+        flags = ", ".join(f"CASE WHEN `{c}` IS NULL THEN '{c}' END" for c in columns)
         parts.append(
             df.select(
                 F.lit(table).alias("table_name"),
-                F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("column_name"),
+                F.explode(F.expr(f"filter(array({flags}), x -> x IS NOT NULL)")).alias("column_name"),
                 _text(F.col(key_column(table))).alias("row_id"),
             )
         )
