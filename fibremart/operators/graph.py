@@ -1,12 +1,11 @@
 """Connected components over DataFrames, and the two groupings built on them.
 
-Algorithm: every node starts labelled with itself. Each round contracts the edges onto the
-current labels, points every label at the smallest label among itself and its neighbours,
-follows those pointers to their roots by pointer jumping and relabels the nodes. Labels only
-ever move to a smaller label of the same component, and a round that finds no edge between two different
-labels ends the loop, so each component ends labelled by its smallest node. The label graph
-shrinks every round; the labels are checkpointed to the shared checkpoint folder each round so
-lineage stays short and a lost executor only repeats the current round.
+The edges are de-duplicated and stored once. Each round points every node at the smallest node
+among itself and its neighbours, follows those pointers to their roots by pointer jumping, and
+carries only the edges between different roots into the next round, so the graph shrinks fast.
+What a round leaves is checkpointed to the shared checkpoint folder: lineage stays short and a
+lost executor only repeats the current round. A hub shared by a third of all edges is spread over
+many tasks at every join.
 
 Edges come from shared keys as stars (every member linked to the key's smallest member), never
 as all pairs within a group, so a key shared by a third of all rows still yields one edge per
@@ -18,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fibremart.operators.joins import broadcast_if_small
+from fibremart.operators.joins import join_spread
 from fibremart.session import cut_lineage
 
 
@@ -46,29 +45,30 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``. Raises if the labels
     have not settled after ``max_rounds`` rounds rather than returning a partial answer.
     """
-    labels = cut_lineage(nodes.where(F.col("node").isNotNull()).distinct().select("node", F.col("node").alias("label")))
-    undirected = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+    left = cut_lineage(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi")).distinct()
+    )
+    labels = None
     for _ in range(max_rounds):
-        src_label = labels.select(F.col("node").alias("src"), F.col("label").alias("a"))
-        dst_label = labels.select(F.col("node").alias("dst"), F.col("label").alias("b"))
-        contracted = (
-            undirected.join(src_label, "src").join(dst_label, "dst")
-            .where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("lo"), F.greatest("a", "b").alias("hi"))
-            .distinct()
-        )
-        contracted = cut_lineage(contracted)
-        if contracted.isEmpty():
-            return labels.select("node", F.col("label").alias("component"))
-        neighbours = contracted.select(F.col("hi").alias("x"), F.col("lo").alias("n")).unionByName(
-            contracted.select(F.col("lo").alias("x"), F.col("hi").alias("n"))
+        if left.isEmpty():
+            distinct = nodes.where(F.col("node").isNotNull()).distinct()
+            if labels is None:
+                return distinct.select("node", F.col("node").alias("component"))
+            return distinct.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("component"))
+        ends = left.select(F.col("hi").alias("x"), F.col("lo").alias("n")).unionByName(
+            left.select(F.col("lo").alias("x"), F.col("hi").alias("n"))
         )
-        step = neighbours.groupBy("x").agg(F.least(F.min("n"), F.first("x")).alias("to"))
-        jumped = broadcast_if_small(_jump_to_roots(cut_lineage(step), max_rounds))
-        labels = cut_lineage(
-            labels.join(jumped, labels["label"] == jumped["x"], "left").select(
-                "node", F.coalesce("to", "label").alias("label")
-            )
+        roots = _jump_to_roots(cut_lineage(ends.groupBy("x").agg(F.least(F.min("n"), F.first("x")).alias("to"))), max_rounds)
+        if labels is None:
+            labels = roots.select(F.col("x").alias("node"), F.col("to").alias("label"))
+        else:
+            moved = join_spread(labels, roots.withColumnRenamed("x", "label"), "label", "left")
+            labels = cut_lineage(moved.select("node", F.coalesce("to", "label").alias("label")))
+        lower = join_spread(left, roots.select(F.col("x").alias("lo"), F.col("to").alias("a")), "lo")
+        both = join_spread(lower, roots.select(F.col("x").alias("hi"), F.col("to").alias("b")), "hi")
+        left = cut_lineage(
+            both.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("lo"), F.greatest("a", "b").alias("hi")).distinct()
         )
     raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
@@ -80,19 +80,18 @@ def _jump_to_roots(pointers: DataFrame, max_rounds: int) -> DataFrame:
     about log2(L) passes.
     """
     for _ in range(max_rounds):
-        hop = pointers.select(F.col("x").alias("to"), F.col("to").alias("_next"))
-        moved = pointers.join(hop, "to", "left").select("x", "to", F.coalesce("_next", "to").alias("_next"))
-        moved = cut_lineage(moved)
-        if moved.where(F.col("_next") != F.col("to")).isEmpty():
+        hop = pointers.select(F.col("x").alias("to"), F.col("to").alias("next"))
+        moved = cut_lineage(join_spread(pointers, hop, "to"))
+        if moved.where(F.col("next") != F.col("to")).isEmpty():
             return pointers
-        pointers = moved.select("x", F.col("_next").alias("to"))
+        pointers = moved.select("x", F.col("next").alias("to"))
     raise RuntimeError(f"pointer jumping did not settle within {max_rounds} passes")
 
 
 def _components_with_size(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     comps = connected_components(nodes, edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comps.join(sizes, "component")
+    return join_spread(comps, sizes, "component")
 
 
 def normalised_email(c: F.Column) -> F.Column:
