@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fibremart.llm.tasks import map_texts
-from fibremart.llm.textbytes import RangeHash, mix, word_ranges
+from fibremart.llm.textbytes import RangeHash, text_slices, word_ranges
 
 BUCKETS = 1 << 17
 GRAM = 4
@@ -104,21 +104,38 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
     return train_model(bags, np.array([chosen[i] for i in rows["doc_id"].to_pylist()]))
 
 
+def _chances(data: np.ndarray, bounds: np.ndarray, odds: np.ndarray, constant: float) -> np.ndarray:
+    words, first, grams, (lower, upper) = _features(data, bounds)
+    by_word = np.concatenate([[0], np.cumsum(odds[words], dtype=np.float64)])
+    by_gram = np.concatenate([[0], np.cumsum(odds[grams], dtype=np.float64)])
+    total = (by_word[first[1:]] - by_word[first[:-1]]) / np.maximum(np.diff(first), 1)
+    total += (by_gram[upper] - by_gram[lower]) / np.maximum(upper - lower, 1)
+    return 1 / (1 + np.exp(-np.clip(total / 2 + constant, -500, 500)))
+
+
 def score_quality(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
     """doc_id and the chance (0 to 1) that each whole text has label 1; NULL and empty texts get the model's constant."""
     odds, constant = docs.sparkSession.sparkContext.broadcast(model[0]), model[1]
 
     def score(keys, data, bounds):
-        words, first, grams, (lower, upper) = _features(data, bounds)
-        by_word = np.concatenate([[0], np.cumsum(odds.value[words], dtype=np.float64)])
-        by_gram = np.concatenate([[0], np.cumsum(odds.value[grams], dtype=np.float64)])
-        total = (by_word[first[1:]] - by_word[first[:-1]]) / np.maximum(np.diff(first), 1)
-        total += (by_gram[upper] - by_gram[lower]) / np.maximum(upper - lower, 1)
-        return {"doc_id": keys, "score": 1 / (1 + np.exp(-np.clip(total / 2 + constant, -500, 500)))}
+        return {"doc_id": keys, "score": _chances(data, bounds, odds.value, constant)}
 
     return map_texts(docs, "doc_id", "text", score, "doc_id long, score double")
 
 
+def keep_quality(docs: DataFrame, model: tuple[np.ndarray, float], least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` scores ``least`` or more."""
+    odds, constant = docs.sparkSession.sparkContext.broadcast(model[0]), model[1]
+
+    def keep(batches):
+        for batch in batches:
+            scores = [_chances(data, bounds, odds.value, constant) for *_, data, bounds in text_slices(batch["text"])]
+            if scores:
+                yield batch.filter(pa.array(np.concatenate(scores) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score and predicted (1 from a score of 0.5 on) for every row of ``docs`` (doc_id, text)."""
     scored = score_quality(docs, fit_quality(docs, labels))

@@ -195,3 +195,15 @@ def near_duplicates(docs: DataFrame, words: int = 3, most: int = 2) -> DataFrame
 def near_duplicate_report(docs: DataFrame, words: int = 3, most: int = 2) -> DataFrame:
     """``near_duplicates`` with the fingerprint as 16 hexadecimal digits."""
     return near_duplicates(docs, words, most).withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def keep_one_of_each(docs: DataFrame, words: int = 3, most: int = 2) -> DataFrame:
+    """``docs`` with one document, that of the smallest doc_id, of each group of near duplicates.
+
+    A doc_id names one document: rows that repeat both doc_id and text are kept once. Rows without a doc_id stay.
+    """
+    groups = cut_lineage(near_duplicates(docs, words, most).where("doc_id IS NOT NULL"))
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("_n")).where("_n > 1").select("doc_id").join(copies, "doc_id", "left_anti")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(copies.unionByName(repeated), "doc_id", "left_anti").unionByName(once).select(docs.columns)
