@@ -133,20 +133,27 @@ class PieceEncoder:
     encoded one by one.
     """
 
-    def __init__(self, path: str, max_pieces: int = 600_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, path: str, max_pieces: int = 400_000):
         with open(path, encoding="utf-8") as file:
-            self.ranks = _rank_encoder(json.load(file))
-        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+            vocabulary = json.load(file)
+        self.ranks = _rank_encoder(vocabulary)
+        self.tokenizer = None if self.ranks else self._library(path)
+        special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
+        self.size = len({*vocabulary["model"]["vocab"], *special})
         self.parting, self.parting_id = next(iter(special.items()))
         self.special_starts = tuple({s[:2].encode() for s in special})
         self.store = IdStore(max_pieces)
 
+    @staticmethod
+    def _library(path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode_text(self, text: str) -> np.ndarray:
         """Ids of one text, without any reuse."""
         if self.ranks:

@@ -102,10 +102,9 @@ def _chunks(path: str) -> ChunkEncoder:
 def _token_texts(chunks: ChunkEncoder) -> list[bytes]:
     """UTF-8 text of every id for vocabularies whose decoding joins the tokens with blanks."""
     tokenizer = chunks.pieces.tokenizer
-    if tokenizer.decoder is not None:
+    if tokenizer is None or tokenizer.decoder is not None:
         raise ValueError("only vocabularies without a decoder step can be decoded token by token")
-    size = tokenizer.get_vocab_size(with_added_tokens=True)
-    return [(tokenizer.id_to_token(i) or "").encode() for i in range(size)]
+    return [(tokenizer.id_to_token(i) or "").encode() for i in range(chunks.pieces.size)]
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:

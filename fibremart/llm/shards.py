@@ -87,7 +87,7 @@ def write_training_order(
     counts = dict(sorted((r["part"], r["n"]) for r in texts.mapInArrow(count, "part long, n long").collect()))
     total = sum(counts.values())
     base = dict(zip(counts, np.cumsum([0, *counts.values()]).tolist(), strict=False))
-    width = "<u2" if encoder(vocabulary).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+    width = "<u2" if encoder(vocabulary).size <= 1 << 16 else "<u4"
     schema = "slot long, shard long, n_tokens long, first_doc_id long, last_doc_id long, record binary"
 
     def place(batches):

@@ -1,6 +1,6 @@
 """Whole texts of an Arrow batch as one byte array, so tasks can scan and hash them with numpy.
 
-A batch is walked in slices of a few megabytes (one very long text is a slice of its own), which
+A batch is walked in slices of about a megabyte (one very long text is a slice of its own), which
 bounds a task's memory whatever the number of rows in a batch.
 """
 
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BLOCK = 1 << 16
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, dtype=bool)
