@@ -1034,3 +1034,26 @@ SELECT request_month, count(*) AS requests_visited,
                   / count(*) FILTER (WHERE first_done IS NULL)) * 100 ELSE 0.0 END AS revisit_rate_percent
 FROM r GROUP BY 1
 """
+
+
+def payment_method_mix(paiements: DataFrame, abonnes: DataFrame) -> DataFrame:
+    """Share of initial, renewal and other payments, by number and by collected amount, per month and zone.
+
+    Exact repeated payments count once. Payments are summed per subscriber before the zone is looked up;
+    the zone is NULL where no subscriber has the payment's client_id.
+    """
+    kind = F.when(F.col("type_paiement") == "initial", "Initial").when(F.col("type_paiement") == "renouvellement", "Renewal").otherwise("Other")
+    per_client = paiements.dropDuplicates().groupBy(
+        F.date_format("date_paiement", "yyyy-MM").alias("month"), "client_id", kind.alias("simplified_payment_type")
+    ).agg(F.count("*").alias("n"), F.sum(F.when(F.col("montant") > 0, F.col("montant")).otherwise(0)).alias("v"))
+    zones = abonnes.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("client_id")).agg(
+        F.min(geographic_zone("latitude", "longitude")).alias("geographic_zone"))
+    mix = per_client.join(zones, "client_id", "left").groupBy("month", "geographic_zone", "simplified_payment_type").agg(
+        F.sum("n").alias("payments"), F.sum("v").cast("long").alias("collected_amount"))
+    group = Window.partitionBy("month", "geographic_zone")
+    collected = F.sum("collected_amount").over(group)
+    return mix.select(
+        "month", "geographic_zone", "simplified_payment_type", "payments", "collected_amount",
+        (F.col("payments") / F.sum("payments").over(group) * 100).alias("payment_share_percent"),
+        F.when(collected > 0, F.col("collected_amount") / collected * 100).otherwise(0.0).alias("amount_share_percent"),
+    )

@@ -3,8 +3,8 @@
 ``monthly_revenue_forecast`` projects collected revenue for the months after ``as_of`` from
 the recent collected run rate, shaped month by month by three measured inputs:
 
-- the renewal rate: the share of periods that ended in the last ``rate_window_days`` days and
-  were followed by another period of the client within 10 days before to 30 days after their
+- the renewal rate: the share of periods that ended in the ``rate_window_days`` days up to 30 days ago
+  (so that it is known by ``as_of`` whether they were renewed) and were followed by another period of the client within 10 days before to 30 days after their
   end (the churn label of the renewal model);
 - the renewal schedule: plan price x months of periods running on ``as_of``, by the month they
   end (a renewal is billed just before the next period starts) and by duration, so renewed
@@ -54,8 +54,9 @@ def monthly_revenue_forecast(
     today = F.lit(as_of)
     first = as_of.year * 12 + as_of.month  # index of the first forecast month
 
-    ended = churn_labels(abonnements).where(
-        (F.col("date_fin") < today) & (F.col("date_fin") >= F.date_sub(today, rate_window_days))
+    known = abonnements.where(F.col("date_debut") <= today)
+    ended = churn_labels(known).where(
+        (F.col("date_fin") < F.date_sub(today, 30)) & (F.col("date_fin") >= F.date_sub(today, 30 + rate_window_days))
     )
     rate_row = ended.agg(F.avg(F.when(F.col("churned"), 0.0).otherwise(1.0)).alias("r")).first()
     rate = float(rate_row["r"]) if rate_row["r"] is not None else 0.0
@@ -90,7 +91,7 @@ def monthly_revenue_forecast(
                      F.col("collected"))).alias("before"),
     ).first()
     run_rate = float(sums["recent"] or 0) / trend_months
-    growth = (float(sums["recent"]) / float(sums["before"])) ** (1.0 / trend_months) if sums["before"] else 1.0
+    growth = (float(sums["recent"]) / float(sums["before"])) ** (1.0 / trend_months) if sums["before"] and sums["recent"] else 1.0
     centre = last_full - (trend_months - 1) / 2.0
 
     rows = []

@@ -569,3 +569,30 @@ SELECT * FROM l WHERE (direction = 'below' AND value < bound) OR (direction = 'a
 
 
 KPI_THRESHOLD_ALERTS_SQL = _kpi_threshold_alerts_sql()
+
+
+def audit_plan_constraints(abonnements: DataFrame, forfaits: DataFrame) -> DataFrame:
+    """Values that break the plan rules: periods on a plan that does not exist, and plan names used twice.
+
+    One row per value: table_name, column_name, violation, value (as text) and rows, the number of
+    stored rows that hold it. Names compare exactly; NULLs break neither rule.
+    """
+    plans = forfaits.where(F.col("id").isNotNull()).select(F.col("id").alias("forfait_id")).distinct()
+    counted = abonnements.where(F.col("forfait_id").isNotNull()).groupBy("forfait_id").agg(F.count("*").alias("rows"))
+    unknown = counted.join(plans, "forfait_id", "left_anti").select(
+        F.lit("abonnements").alias("table_name"), F.lit("forfait_id").alias("column_name"),
+        F.lit("unknown_plan").alias("violation"), F.col("forfait_id").cast("string").alias("value"), "rows")
+    names = forfaits.where(F.col("nom").isNotNull()).groupBy("nom").agg(F.count("*").alias("rows")).where("rows > 1")
+    return unknown.unionByName(names.select(
+        F.lit("forfaits").alias("table_name"), F.lit("nom").alias("column_name"),
+        F.lit("repeated_name").alias("violation"), F.col("nom").alias("value"), "rows"))
+
+
+AUDIT_PLAN_CONSTRAINTS_SQL = """
+SELECT 'abonnements' AS table_name, 'forfait_id' AS column_name, 'unknown_plan' AS violation,
+       CAST(forfait_id AS VARCHAR) AS value, count(*) AS rows
+FROM abonnements WHERE forfait_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM forfaits f WHERE f.id = forfait_id)
+GROUP BY forfait_id
+UNION ALL
+SELECT 'forfaits', 'nom', 'repeated_name', nom, count(*) FROM forfaits WHERE nom IS NOT NULL GROUP BY nom HAVING count(*) > 1
+"""

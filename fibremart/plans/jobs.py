@@ -519,3 +519,15 @@ def visit_retry_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     src = Sources(spark, source_dir)
     return analyses.visit_retry_report(src["soumissions"], src["installations"])
+
+
+def audit_plan_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods on plans that do not exist and plan names used more than once."""
+    src = Sources(spark, source_dir)
+    return quality.audit_plan_constraints(src["abonnements"], src["forfaits"])
+
+
+def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly share of initial, renewal and other payments in each zone, for collections planning."""
+    src = Sources(spark, source_dir)
+    return analyses.payment_method_mix(src["paiements"], src["abonnes"])

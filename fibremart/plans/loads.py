@@ -7,14 +7,13 @@ Store layout (all under ``store_dir``)::
     reports/load_id=<id>/             rows loaded and rejected per table
     commits/<id>/                     written last: the load is published
 
-A load's id is derived from its input files, so rerunning the same input (also after a stop
+A load's id is derived from its input files with their sizes and times, so rerunning the same input (also after a stop
 half-way) rewrites the same unpublished folders and publishes once. Readers only see
 published loads, so all tables of a load appear together or not at all.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fibremart.operators.quality import conform_source, rejection_reason
-from fibremart.session import list_children, remove_path, write_complete
+from fibremart.session import input_digest, list_children, remove_path, write_complete
 from fibremart.sources.schemas import SCHEMAS, key_column
 
 # Parents before children.
@@ -49,15 +48,6 @@ def conform_sources(spark: SparkSession, tables: Mapping[str, DataFrame], out_di
     ).select("table_name", "row_id", "reason")
 
 
-def load_id_of(tables: Mapping[str, DataFrame]) -> str:
-    """Stable id of a landing: a digest of the input files of every table."""
-    digest = hashlib.sha1()
-    for table in sorted(tables):
-        for path in sorted(tables[table].inputFiles()):
-            digest.update(f"{table}:{path}\n".encode())
-    return digest.hexdigest()[:16]
-
-
 def committed_loads(spark: SparkSession, store_dir: str) -> list[str]:
     return [name for name in list_children(spark, f"{store_dir}/commits") if write_complete(spark, f"{store_dir}/commits/{name}")]
 
@@ -77,14 +67,15 @@ def load_sources(spark: SparkSession, tables: Mapping[str, DataFrame], store_dir
     """Validate and append landed tables to the store, parents first, publishing all tables together.
 
     Per table: rows failing conformance are quarantined; exact repeated rows load once; rows
-    whose key appears in more than one distinct row are quarantined as 'duplicate_key'; keys
-    already in the store are not loaded again. Returns table_name, rows_loaded, rows_rejected.
+    whose key appears in more than one distinct row are quarantined as 'duplicate_key'. A row that the
+    store already holds counts as a repeat; one with a stored key but other values is quarantined as
+    'existing_key'. Returns table_name, rows_loaded, rows_rejected.
 
     Each landed table is scanned once: its distinct rows, with their number of stored copies
     and their conformance result, are written to a staging folder that the rest of the load
     reads. The staging folder is removed once the load is published.
     """
-    load_id = load_id_of(tables)
+    load_id = input_digest(tables)
     report_path = f"{store_dir}/reports/load_id={load_id}"
     if load_id in committed_loads(spark, store_dir):
         return spark.read.parquet(report_path)
@@ -102,16 +93,19 @@ def load_sources(spark: SparkSession, tables: Mapping[str, DataFrame], store_dir
 
         distinct = staged.where(F.col("_reason").isNull()).select(*columns)
         clashing = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
-        existing = read_store_table(spark, store_dir, table).select(*keys).distinct()
-        fresh = distinct.join(clashing, keys, "left_anti").join(existing, keys, "left_anti")
+        stored = read_store_table(spark, store_dir, table).select(*columns)
+        existing = stored.select(*keys).distinct()
+        single = distinct.join(clashing, keys, "left_anti")
+        fresh = single.join(existing, keys, "left_anti")
+        changed = single.join(existing, keys, "left_semi").subtract(stored)
         row_id = F.col(key_column(table)).cast("string").alias("row_id")
         rejected = staged.where(F.col("_reason").isNotNull()).select(
             F.lit(table).alias("table_name"), row_id, F.col("_reason").alias("reason"),
             F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"),
         ).drop("_copy")
-        conflicts = distinct.join(clashing, keys, "left_semi").select(
-            F.lit(table).alias("table_name"), row_id, F.lit("duplicate_key").alias("reason")
-        )
+        conflicts = distinct.join(clashing, keys, "left_semi").withColumn("reason", F.lit("duplicate_key")).unionByName(
+            changed.withColumn("reason", F.lit("existing_key"))
+        ).select(F.lit(table).alias("table_name"), row_id, "reason")
         rows_path = f"{store_dir}/tables/{table}/load_id={load_id}"
         quarantine_path = f"{store_dir}/quarantine/{table}/load_id={load_id}"
         fresh.write.mode("overwrite").parquet(rows_path)

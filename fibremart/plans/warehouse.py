@@ -12,7 +12,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import time
 from collections.abc import Callable, Mapping
 from datetime import date
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fibremart.operators import dimensions as dims
 from fibremart.operators import facts, marts
-from fibremart.session import list_children, write_complete
+from fibremart.session import input_digest, list_children, write_complete
 from fibremart.sources.tables import RAW_MODELS, raw_copy
 
 ModelFn = Callable[[Mapping[str, DataFrame]], DataFrame]
@@ -69,20 +68,17 @@ def warehouse_models(spark: SparkSession, as_of: date) -> list[tuple[str, str, M
     return models
 
 
-def run_key(sources: Mapping[str, DataFrame], as_of: date) -> str:
-    """Stable id of a build: the as_of date and the input files."""
-    digest = hashlib.sha1(str(as_of).encode())
-    for table in sorted(sources):
-        for path in sorted(sources[table].inputFiles()):
-            digest.update(f"{table}:{path}\n".encode())
-    return digest.hexdigest()[:16]
-
-
 def materialize_warehouse(
     spark: SparkSession, sources: Mapping[str, DataFrame], warehouse_dir: str, as_of: date
 ) -> DataFrame:
-    """Full refresh of all models; returns model, layer and rows written, one row per model."""
-    key = run_key(sources, as_of)
+    """Full refresh of all models; returns model, layer and rows written, one row per model.
+
+    A build that was stopped before it was published goes on where it stopped, as long as its input is
+    unchanged. A published build is never taken up again: the next call builds everything anew.
+    """
+    key = f"{as_of}-{input_digest(sources)}"
+    earlier = [r for r in list_children(spark, f"{warehouse_dir}/published") if f"-{key}-" in r]
+    key = f"{key}-{sum(write_complete(spark, f'{warehouse_dir}/published/{r}') for r in earlier)}"
     run_dir = f"{warehouse_dir}/runs/{key}"
     written: dict[str, DataFrame] = {}
     counts = []
@@ -183,8 +179,9 @@ def incremental_append(spark: SparkSession, target_path: str, source: DataFrame,
     stop, adds nothing: the anti-join runs against the target as written.
     """
     target = spark.read.schema(source.schema).parquet(target_path)
-    watermark = target.agg(F.max(created_col)).first()[0]
-    candidates = source if watermark is None else source.where(F.col(created_col) >= F.lit(watermark))
+    watermark = target.agg(F.max(created_col).cast("string")).first()[0]  # as text: no time zone of the Python process
+    latest = F.lit(watermark).cast(source.schema[created_col].dataType)
+    candidates = source if watermark is None else source.where(F.col(created_col) >= latest)
     new_rows = candidates.join(target.select(key), key, "left_anti")
     new_rows.write.mode("append").parquet(target_path)
     return spark.read.schema(source.schema).parquet(target_path)

@@ -1,30 +1,63 @@
 """Shared storage for jobs that write intermediate or published tables.
 
 Jobs that cut lineage or publish tables write under the folder the cluster names in
-``spark.checkpoint.dir`` (shared by all executors). A session without one gets a fresh
-private folder, which only happens in local runs such as tests.
+``spark.checkpoint.dir`` (shared by all executors).
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set to a fresh local folder only when unset."""
+    """The cluster's shared checkpoint folder.
+
+    Where none is set, a cluster gets a folder in the home directory of its default file system, and
+    a local session a fresh temporary one. A cluster whose default file system is each machine's own disk has no
+    shared folder to fall back on, which is an error.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="fibremart-")
-        sc.setCheckpointDir(current)
-    elif not sc.getCheckpointDir():
+        current = tempfile.mkdtemp(prefix="fibremart-") if re.match(r"local($|\[)", sc.master) else _cluster_dir(spark)
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
     return current.rstrip("/")
 
 
+def _cluster_dir(spark: SparkSession) -> str:
+    home = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.get(
+        spark.sparkContext._jsc.hadoopConfiguration()).getHomeDirectory().toString()
+    if home.startswith("file:"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    return f"{home.rstrip('/')}/.fibremart-checkpoints"
+
+
+def input_digest(tables: Mapping[str, DataFrame]) -> str:
+    """Id of what the files behind ``tables`` hold now, from each file's path, size and modification time.
+
+    The files are summed up by Spark, one row per table. A table that is not read from files gets a new id each time.
+    """
+    digest = hashlib.sha1()
+    for name in sorted(tables):
+        try:
+            files = tables[name].select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        except AnalysisException:
+            digest.update(uuid.uuid4().bytes)
+            continue
+        row = files.distinct().agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+        digest.update(f"{name}:{row[0]}:{row[1]}\n".encode())
+    return digest.hexdigest()[:16]
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder path, unique to this run, under the shared folder (not yet created)."""
     return f"{shared_dir(spark)}/fibremart/{name}-{uuid.uuid4().hex}"
