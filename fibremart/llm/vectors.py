@@ -67,20 +67,15 @@ def best_in_block(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray
     import pandas as pd
 
     order = np.argsort(vec_ids, kind="stable")
-    vec_ids, scores = vec_ids[order], scores[:, order].astype(np.float64 if scores.dtype.kind == "f" else np.int64)
-    at, own = np.searchsorted(vec_ids, query_ids), np.arange(len(query_ids))
-    found = vec_ids[np.minimum(at, len(vec_ids) - 1)] == query_ids
-    valid = np.ones(scores.shape, dtype=bool)
-    valid[own[found], at[found]] = False
-    out = []
-    for k in range(len(query_ids)):
-        mine = np.flatnonzero(valid[k])
-        if len(mine) > best:
-            least = np.partition(scores[k, mine], len(mine) - best)[len(mine) - best]
-            above, equal = mine[scores[k, mine] > least], mine[scores[k, mine] == least]
-            mine = np.concatenate([above, equal[: best - len(above)]])
-        out.append(pd.DataFrame({"query_id": query_ids[k], "vec_id": vec_ids[mine], "score": scores[k, mine]}))
-    return pd.concat(out, ignore_index=True) if out else _no_rows()
+    vec_ids, losses = vec_ids[order], -scores[:, order]
+    worst = np.inf if losses.dtype.kind == "f" else np.iinfo(losses.dtype).max
+    at = np.minimum(np.searchsorted(vec_ids, query_ids), len(vec_ids) - 1)
+    own = np.flatnonzero(vec_ids[at] == query_ids)
+    losses[own, at[own]] = worst
+    top = np.argsort(losses, axis=1, kind="stable")[:, :best]
+    found = np.take_along_axis(losses, top, axis=1)
+    row, column = np.nonzero(found != worst)
+    return pd.DataFrame({"query_id": query_ids[row], "vec_id": vec_ids[top[row, column]], "score": -found[row, column]})
 
 
 def ranked(scored: DataFrame, best: int) -> DataFrame:
