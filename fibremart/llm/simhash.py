@@ -24,6 +24,7 @@ from fibremart.session import cut_lineage
 BITS = 64
 LARGEST_GROUP = 4096
 _STEP = 8
+_WALKED_TOGETHER = 500_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -115,7 +116,7 @@ def _spanning_links(codes: np.ndarray, group: np.ndarray, lead: int, most: int)
     sizes = np.bincount(index.root)[index.root]
     begin = 0
     while begin < len(codes):
-        end = max(begin + 1, int(np.searchsorted(np.cumsum(sizes[begin:]), 2_000_000)) + begin)
+        end = max(begin + 1, int(np.searchsorted(np.cumsum(sizes[begin:]), _WALKED_TOGETHER)) + begin)
         a, b = index.near(np.arange(begin, end), most)
         begin = end
         while len(a):
