@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -101,34 +101,35 @@ def check_unique(tables: Tables) -> DataFrame:
 def check_relationships(tables: Tables) -> DataFrame:
     """One row per declared relationship and non-NULL child key with no parent id, with the child rows holding it.
 
-    Each child table is scanned once (one fact per declared relationship), the facts are
-    counted per value, and the counts are anti-joined with the parents' ids.
+    Each table is scanned once: child rows emit a fact per declared relationship, parent rows one
+    with their id, and the counted facts of one parent and value are then looked at together.
     """
     items: dict[str, list[F.Column]] = {}
-    for child, column, parent in RELATIONSHIP_TESTS:
-        items.setdefault(child, []).append(F.when(F.col(column).isNotNull(), F.struct(
-            F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), F.lit(parent).alias("_parent"),
-            _text(F.col(column)).alias("orphan_value"),
+
+    def emit(table: str, column: str, parent: str, declared: str | None) -> None:
+        items.setdefault(table, []).append(F.when(F.col(column).isNotNull(), F.struct(
+            F.lit(table).alias("table_name"), F.lit(declared).cast("string").alias("column_name"),
+            F.lit(parent).alias("parent"), _text(F.col(column)).alias("orphan_value"),
         )))
-    children = _facts_per_table(tables, items, ["table_name", "column_name", "_parent", "orphan_value"]).groupBy(
-        "table_name", "column_name", "_parent", "orphan_value"
-    ).agg(F.count(F.lit(1)).alias("rows"))
-    parents = _union([
-        tables[parent].select(F.lit(parent).alias("_parent"), _text(F.col("id")).alias("orphan_value"))
-        for parent in sorted({p for _, _, p in RELATIONSHIP_TESTS})
-    ]).distinct()
-    return _without_parent(children, parents, "orphan_value").select("table_name", "column_name", "orphan_value", "rows")
+
+    for child, column, parent in RELATIONSHIP_TESTS:
+        emit(child, column, parent, column)
+    for parent in sorted({p for _, _, p in RELATIONSHIP_TESTS}):
+        emit(parent, "id", parent, None)
+    keys = ["table_name", "column_name", "parent", "orphan_value"]
+    counted = _facts_per_table(tables, items, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    known = _any_in_group(F.col("column_name").isNull(), "orphan_value")
+    return counted.withColumn("_known", known).where(F.col("column_name").isNotNull() & ~F.col("_known")).select(
+        "table_name", "column_name", "orphan_value", "rows"
+    )
 
 
-def _without_parent(counts: DataFrame, parents: DataFrame, value: str) -> DataFrame:
-    """Rows of ``counts`` whose (_parent, value) has no parent id.
+def _any_in_group(is_parent: F.Column, value: str) -> F.Column:
+    """Whether a row for which ``is_parent`` holds shares the row's parent table and value.
 
-    Written as an outer join and a NULL filter: an anti join here would be pushed below the
-    aggregation and the union of child tables, repeating the parents' scan for every child.
+    For counted facts only: they have at most one row per declared check for a value, so no group is large.
     """
-    found = parents.select(F.col("_parent").alias("_pp"), F.col(value).alias("_pv"), F.lit(True).alias("_found"))
-    joined = counts.join(found, (F.col("_parent") == F.col("_pp")) & (F.col(value) == F.col("_pv")), "left")
-    return joined.where(F.col("_found").isNull()).drop("_pp", "_pv", "_found")
+    return F.bool_or(is_parent).over(Window.partitionBy("parent", value))
 
 
 def check_accepted_values(tables: Tables) -> DataFrame:
@@ -169,7 +170,7 @@ def quality_report(tables: Tables) -> DataFrame:
     not_null, relationships and accepted_range count failing stored rows; unique and
     accepted_values count distinct offending values. Each table is scanned once: every row
     emits the facts all its tests need into one stream, which is aggregated once by (test,
-    table, column, value); relationship values are then anti-joined with the parents' ids.
+    table, column, value). Parent rows emit their ids as facts too, so no join is needed.
     """
     spark = next(iter(tables.values())).sparkSession
     plans: dict[str, list[str]] = {}
@@ -188,6 +189,8 @@ def quality_report(tables: Tables) -> DataFrame:
         emit(table, f"`{column}` IS NOT NULL", "unique", column, f"`{column}`")
     for child, column, parent in RELATIONSHIP_TESTS:
         emit(child, f"`{column}` IS NOT NULL", "relationships", column, f"`{column}`", parent)
+    for parent in sorted({p for _, _, p in RELATIONSHIP_TESTS}):
+        emit(parent, "`id` IS NOT NULL", "parent_id", "id", "`id`", parent)
     for table, column, values in ACCEPTED_VALUES:
         listed = ", ".join(_sql_literal(v) for v in values)
         emit(table, f"`{column}` IS NOT NULL AND `{column}` NOT IN ({listed})", "accepted_values", column, f"`{column}`")
@@ -202,17 +205,10 @@ def quality_report(tables: Tables) -> DataFrame:
         for table, items in plans.items()
     ])
     counted = facts.groupBy("test", "table_name", "column_name", "parent", "value").agg(F.count(F.lit(1)).alias("n"))
-    parent_ids = _union([
-        tables[parent].select(F.lit(parent).alias("parent"), _text(F.col("id")).alias("value"))
-        for parent in sorted({p for _, _, p in RELATIONSHIP_TESTS})
-    ]).distinct()
-    orphans = _without_parent(
-        counted.where(F.col("test") == "relationships").withColumnRenamed("parent", "_parent"),
-        parent_ids.withColumnRenamed("parent", "_parent"), "value",
-    ).withColumnRenamed("_parent", "parent")
-    failing = counted.where(F.col("test") != "relationships").unionByName(orphans)
+    orphan = (F.col("test") == "relationships") & ~F.col("_known")
+    failing = counted.withColumn("_known", _any_in_group(F.col("test") == "parent_id", "value"))
     failures = failing.groupBy("test", "table_name", "column_name").agg(
-        F.sum(F.when(F.col("test").isin("not_null", "relationships", "accepted_range"), F.col("n"))
+        F.sum(F.when(F.col("test").isin("not_null", "accepted_range") | orphan, F.col("n"))
               .when((F.col("test") == "unique") & (F.col("n") > 1), 1)
               .when(F.col("test") == "accepted_values", 1)
               .otherwise(0)).alias("failures")
@@ -260,12 +256,17 @@ def audit_subscription_durations(abonnements: DataFrame, tolerance_days: int = 1
 def audit_payment_amounts(
     paiements: DataFrame, abonnements: DataFrame, forfaits: DataFrame, initial_fee: int = 25000
 ) -> DataFrame:
-    """Payments breaking the billing rules: initial fee, renewal = price x months, known type."""
+    """Payments breaking the billing rules: initial fee, renewal = price x months, known type.
+
+    Payments without a period skip the joins, which would send them all to one task.
+    """
     periods = abonnements.select(F.col("id").alias("_pid"), "forfait_id", "duree_renouvellement")
     prices = broadcast_if_small(forfaits.select(F.col("id").alias("_plan_id"), "prix_mensuel"))
-    rows = paiements.join(periods, F.col("abonnement_id") == F.col("_pid"), "left").join(
+    payments = paiements.select("id", "abonnement_id", "type_paiement", "montant")
+    billed = payments.where(F.col("abonnement_id").isNotNull()).join(periods, F.col("abonnement_id") == F.col("_pid"), "left").join(
         prices, F.col("forfait_id") == F.col("_plan_id"), "left"
     )
+    rows = billed.unionByName(payments.where(F.col("abonnement_id").isNull()), allowMissingColumns=True)
     kind, amount = F.col("type_paiement"), F.col("montant")
     product = F.col("prix_mensuel") * F.col("duree_renouvellement")
     missing_terms = F.col("_pid").isNull() | F.col("prix_mensuel").isNull()
@@ -333,12 +334,18 @@ def rejection_reason(table: str) -> F.Column:
     return F.coalesce(*checks) if checks else F.lit(None).cast("string")
 
 
+def whole_row(table: str) -> F.Column:
+    """All columns of a landed row as JSON, NULLs included, so that a row without an id can be found and mended."""
+    return F.to_json(F.struct(*(f.name for f in SCHEMAS[table].fields)), {"ignoreNullFields": "false"}).alias("source_row")
+
+
 def conform_source(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Split a landed table into (conformed rows unchanged, rejected rows as table_name, row_id, reason)."""
+    """Split a landed table into (conformed rows unchanged, rejected rows as table_name, row_id, reason, source_row)."""
     tagged = df.withColumn("_reason", rejection_reason(table))
     conformed = tagged.where(F.col("_reason").isNull()).drop("_reason")
     rejected = tagged.where(F.col("_reason").isNotNull()).select(
-        F.lit(table).alias("table_name"), _text(F.col(key_column(table))).alias("row_id"), F.col("_reason").alias("reason")
+        F.lit(table).alias("table_name"), _text(F.col(key_column(table))).alias("row_id"), F.col("_reason").alias("reason"),
+        whole_row(table),
     )
     return conformed, rejected
 

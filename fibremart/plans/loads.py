@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fibremart.operators.quality import conform_source, rejection_reason
+from fibremart.operators.quality import conform_source, rejection_reason, whole_row
 from fibremart.session import input_digest, list_children, remove_path, write_complete
 from fibremart.sources.schemas import SCHEMAS, key_column
 
@@ -69,7 +69,7 @@ def load_sources(spark: SparkSession, tables: Mapping[str, DataFrame], store_dir
     Per table: rows failing conformance are quarantined; exact repeated rows load once; rows
     whose key appears in more than one distinct row are quarantined as 'duplicate_key'. A row that the
     store already holds counts as a repeat; one with a stored key but other values is quarantined as
-    'existing_key'. Returns table_name, rows_loaded, rows_rejected.
+    'existing_key'. The quarantine keeps each row whole, as JSON in source_row. Returns table_name, rows_loaded, rows_rejected.
 
     Each landed table is scanned once: its distinct rows, with their number of stored copies
     and their conformance result, are written to a staging folder that the rest of the load
@@ -100,12 +100,12 @@ def load_sources(spark: SparkSession, tables: Mapping[str, DataFrame], store_dir
         changed = single.join(existing, keys, "left_semi").subtract(stored)
         row_id = F.col(key_column(table)).cast("string").alias("row_id")
         rejected = staged.where(F.col("_reason").isNotNull()).select(
-            F.lit(table).alias("table_name"), row_id, F.col("_reason").alias("reason"),
+            F.lit(table).alias("table_name"), row_id, F.col("_reason").alias("reason"), whole_row(table),
             F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"),
         ).drop("_copy")
         conflicts = distinct.join(clashing, keys, "left_semi").withColumn("reason", F.lit("duplicate_key")).unionByName(
             changed.withColumn("reason", F.lit("existing_key"))
-        ).select(F.lit(table).alias("table_name"), row_id, "reason")
+        ).select(F.lit(table).alias("table_name"), row_id, "reason", whole_row(table))
         rows_path = f"{store_dir}/tables/{table}/load_id={load_id}"
         quarantine_path = f"{store_dir}/quarantine/{table}/load_id={load_id}"
         fresh.write.mode("overwrite").parquet(rows_path)

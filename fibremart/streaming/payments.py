@@ -16,13 +16,15 @@ restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from fibremart.operators.quality import rejection_reason
-from fibremart.session import list_children, path_exists, write_complete
+from fibremart.operators.quality import rejection_reason, whole_row
+from fibremart.session import list_children, path_exists, remove_path, write_complete
 from fibremart.sources.schemas import SCHEMAS
 
 PAYMENT_COLUMNS = [f.name for f in SCHEMAS["paiements"].fields]
@@ -66,46 +68,55 @@ def _latest_per_id(df: DataFrame, order: str) -> DataFrame:
     )
 
 
-def read_payments_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The upserted payments table: latest compacted snapshot merged with the batches after it."""
+def _merged_versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Latest version per id, with its order, over the newest finished snapshot and the finished batches after it."""
     snapshots = [s for s in list_children(spark, f"{table_dir}/snapshots") if write_complete(spark, f"{table_dir}/snapshots/{s}")]
     upto = int(snapshots[-1].split("=")[1]) if snapshots else -1
-    parts = []
-    if snapshots:
-        parts.append(spark.read.parquet(f"{table_dir}/snapshots/{snapshots[-1]}"))
-    batches = [b for b in list_children(spark, f"{table_dir}/log") if b.startswith("batch=") and int(b.split("=")[1]) > upto]
-    if batches:
-        parts.append(
-            spark.read.option("basePath", f"{table_dir}/log").parquet(*[f"{table_dir}/log/{b}" for b in batches]).drop("batch")
-        )
-    if not parts:
-        return spark.createDataFrame([], SCHEMAS["paiements"])
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    return _latest_per_id(merged, "_order").select(*PAYMENT_COLUMNS)
+    paths = [f"{table_dir}/log/{b}" for b in list_children(spark, f"{table_dir}/log") if b.startswith("batch=") and int(b.split("=")[1]) > upto]
+    paths = [p for p in paths if write_complete(spark, p)]
+    parts = [spark.read.parquet(f"{table_dir}/snapshots/{snapshots[-1]}")] if snapshots else []
+    if paths:
+        parts.append(spark.read.option("basePath", f"{table_dir}/log").parquet(*paths).drop("batch"))
+    return _latest_per_id(reduce(DataFrame.unionByName, parts), "_order") if parts else None
+
+
+def read_payments_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The upserted payments table: latest compacted snapshot merged with the batches after it."""
+    merged = _merged_versions(spark, table_dir)
+    return spark.createDataFrame([], SCHEMAS["paiements"]) if merged is None else merged.select(*PAYMENT_COLUMNS)
 
 
 def ingest_payments(
     spark: SparkSession, landing: str, table_dir: str, checkpoint_dir: str, quarantine_dir: str,
     compact_every: int = 10, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run the ingestion stream over everything landed so far and return the payments table."""
+    """Run the ingestion stream over everything landed so far and return the payments table.
+
+    Every ``compact_every`` batches the table is compacted into a snapshot. What this run wrote and the
+    snapshot before the newest one replaces is removed; that one and its later batches stay for readers under way.
+    """
+    written: list[tuple[int, str]] = []
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("_reason", rejection_reason("paiements"))
         tagged.where(F.col("_reason").isNotNull()).select(
-            F.lit("paiements").alias("table_name"), F.col("id").alias("row_id"), F.col("_reason").alias("reason")
+            F.lit("paiements").alias("table_name"), F.col("id").alias("row_id"), F.col("_reason").alias("reason"), whole_row("paiements")
         ).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
         # Stored order is a property of the row (landed file, then row in it), not of the batch
         # that read it, so the result does not depend on how the stream is cut into batches.
         good = tagged.where(F.col("_reason").isNull()).withColumn("_order", F.col("_pos"))
         _latest_per_id(good, "_order").write.mode("overwrite").parquet(f"{table_dir}/log/batch={batch_id}")
+        written.append((batch_id, f"{table_dir}/log/batch={batch_id}"))
         if compact_every and (batch_id + 1) % compact_every == 0:
             snapshot = f"{table_dir}/snapshots/upto={batch_id:012d}"
             if not write_complete(spark, snapshot):
-                current = _snapshot_source(spark, table_dir, batch_id)
-                current.write.mode("overwrite").parquet(snapshot)
+                _merged_versions(spark, table_dir).write.mode("overwrite").parquet(snapshot)
+                kept_from = batch_id - compact_every
+                for old in [w for w in written if w[0] <= kept_from]:
+                    remove_path(spark, old[1])
+                    written.remove(old)
+                # A snapshot counts as one batch later than its last, so it outlives the batches it holds.
+                written.append((batch_id + 1, snapshot))
 
     query = (
         read_landed_stream(spark, landing, "paiements", max_files_per_trigger)
@@ -118,21 +129,6 @@ def ingest_payments(
     return read_payments_table(spark, table_dir)
 
 
-def _snapshot_source(spark: SparkSession, table_dir: str, upto: int) -> DataFrame:
-    """Latest version per id (with its order) over the log up to batch ``upto`` and earlier snapshots."""
-    merged = None
-    snapshots = [s for s in list_children(spark, f"{table_dir}/snapshots") if write_complete(spark, f"{table_dir}/snapshots/{s}")]
-    since = -1
-    if snapshots:
-        merged = spark.read.parquet(f"{table_dir}/snapshots/{snapshots[-1]}")
-        since = int(snapshots[-1].split("=")[1])
-    batches = [f"{table_dir}/log/batch={b}" for b in range(since + 1, upto + 1) if path_exists(spark, f"{table_dir}/log/batch={b}")]
-    if batches:
-        log = spark.read.option("basePath", f"{table_dir}/log").parquet(*batches).drop("batch")
-        merged = log if merged is None else merged.unionByName(log)
-    return _latest_per_id(merged, "_order")
-
-
 # --------------------------------------------------------------------------------------------
 # Running monthly revenue
 # --------------------------------------------------------------------------------------------
