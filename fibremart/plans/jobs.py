@@ -386,6 +386,16 @@ def write_by_zone(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS
     )
 
 
+def refresh_monthly_facts(spark: SparkSession, source_dir: str, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Bring the payment and subscription facts in ``warehouse_dir`` up to date, writing changed months only."""
+    return warehouse.refresh_monthly_facts(spark, Sources(spark, source_dir).all(), warehouse_dir, as_of)
+
+
+def track_subscriber_changes(spark: SparkSession, source_dir: str, history_dir: str, taken_on: date) -> DataFrame:
+    """Add the subscribers landed in ``source_dir`` on ``taken_on`` to their history; returns every version."""
+    return warehouse.track_changes(spark, Sources(spark, source_dir)["abonnes"], history_dir, "id", taken_on)
+
+
 # ---- derivations ------------------------------------------------------------------------------
 
 def open_submissions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@
   complete tables of a published run.
 - ``write_partitioned``: month or zone partitions with dynamic partition overwrite.
 - ``incremental_append``: daily append of new source rows, idempotent on rerun.
+- ``refresh_months``: a fact stored by month, of which only changed months are written again.
+- ``track_changes``: every past version of each record, with the days it was valid.
 - ``scd1_upsert`` and ``publish_version``: type 1 dimension update written to a new version
   folder; readers take the latest complete version.
 """
@@ -16,8 +18,9 @@ import time
 from collections.abc import Callable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fibremart.operators import dimensions as dims
 from fibremart.operators import facts, marts
@@ -187,6 +190,99 @@ def incremental_append(spark: SparkSession, target_path: str, source: DataFrame,
     return spark.read.schema(source.schema).parquet(target_path)
 
 
+def _month_digests(fact: DataFrame, column: str) -> dict[str | None, tuple[int, str]]:
+    """Row count and digest of each month of ``fact``; the digest depends on every value and on how often a row occurs."""
+    values = [F.col(c) for c in fact.columns] + [F.col(c).isNull() for c in fact.columns]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")).cast("string") for seed in (1, 2)]
+    months = fact.groupBy(column).agg(F.count(F.lit(1)), F.concat_ws(":", *sums))
+    return {month: (rows, digest) for month, rows, digest in months.collect()}
+
+
+def _stored_months(spark: SparkSession, table_dir: str) -> dict[str | None, tuple[int, str, str]]:
+    """Rows, digest and folder of each month in the latest published state of a table; empty before the first one."""
+    published = f"{table_dir}/published"
+    states = [s for s in list_children(spark, published) if write_complete(spark, f"{published}/{s}")]
+    return {r[0]: tuple(r[1:]) for r in spark.read.parquet(f"{published}/{states[-1]}").collect()} if states else {}
+
+
+def refresh_months(spark: SparkSession, fact: DataFrame, table_dir: str, column: str) -> DataFrame:
+    """Bring a table stored by month up to ``fact``; returns ym, rows_before, rows_after and rewritten per month.
+
+    Months whose rows are unchanged keep their files and are not read: a digest kept with each month tells.
+    Changed months go to a new folder, and a list of the folders in use is published last. A stopped
+    refresh therefore changes nothing for readers, and the next one does it anew. NULL is a month of its own.
+    """
+    before, now = _stored_months(spark, table_dir), _month_digests(fact, column)
+    changed = [m for m in now if before.get(m, (0, ""))[:2] != now[m]]
+    version = f"{time.time_ns():020d}"
+    if changed:
+        written = F.col(column).isin([m for m in changed if m is not None])
+        written = F.coalesce(written, F.lit(None in changed))
+        write_partitioned(fact.where(written), f"{table_dir}/months/{version}", column)
+    if changed or before.keys() - now.keys():
+        state = [(m, *now[m], version if m in changed else before[m][2]) for m in now]
+        spark.createDataFrame(state, "ym string, rows bigint, digest string, folder string").coalesce(1).write.parquet(
+            f"{table_dir}/published/{version}")
+    report = [(m, before.get(m, (0,))[0], now.get(m, (0,))[0], m in changed or m not in now) for m in {**before, **now}]
+    return spark.createDataFrame(report, "ym string, rows_before bigint, rows_after bigint, rewritten boolean")
+
+
+def read_months(spark: SparkSession, table_dir: str, schema: StructType, column: str) -> DataFrame:
+    """The table that ``refresh_months`` keeps in ``table_dir``, as last published."""
+    folders: dict[str, list[str | None]] = {}
+    for month, (_, _, folder) in _stored_months(spark, table_dir).items():
+        folders.setdefault(folder, []).append(month)
+    table = spark.createDataFrame([], schema)
+    for folder, months in folders.items():
+        part = read_partitioned(spark, f"{table_dir}/months/{folder}", schema, column)
+        kept = F.coalesce(F.col(column).isin([m for m in months if m is not None]), F.lit(None in months))
+        table = table.unionByName(part.where(kept))
+    return table
+
+
+def refresh_monthly_facts(spark: SparkSession, sources: Mapping[str, DataFrame], warehouse_dir: str, as_of: date) -> DataFrame:
+    """``refresh_months`` for the payment and the subscription fact; the report names the table."""
+    payments = facts.fact_payments(sources["paiements"], as_of)
+    periods = facts.fact_subscriptions(sources["abonnements"], sources["forfaits"], as_of)
+    reports = [
+        refresh_months(spark, fact, f"{warehouse_dir}/{name}", column).select(F.lit(name).alias("table_name"), "*")
+        for name, fact, column in (("fact_payments", payments, "payment_ym"), ("fact_subscriptions", periods, "start_ym"))
+    ]
+    return reports[0].unionByName(reports[1])
+
+
+def track_changes(spark: SparkSession, extract: DataFrame, history_dir: str, key: str, taken_on: date) -> DataFrame:
+    """Add what changed in ``extract``, taken on ``taken_on``, to the history of its records and return the history.
+
+    A record that is new or differs in any column opens a version (valid_from), which closes the one before
+    (valid_to). Records missing from the extract stay current. An extract older than the latest change is
+    passed over, and one applied twice changes nothing. Of rows that repeat a key the greatest counts.
+    """
+    columns, day = extract.columns, F.lit(taken_on)
+    new = extract.groupBy(F.col(key).alias("_new_key")).agg(F.max(F.struct(*columns)).alias("_new"))
+    if not list_children(spark, history_dir):
+        first = new.select("_new.*", day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"))
+        return publish_version(spark, first, history_dir)
+    history = read_current_version(spark, history_dir)
+    latest = history.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+    if latest and taken_on < latest:
+        return history
+    current = history.where("valid_to IS NULL").select(F.col(key).alias("_key"), F.struct(*columns).alias("_old"), "valid_from")
+
+    def version(row: str, begin: Column, end: Column) -> Column:
+        return F.struct(F.col(row).alias("row"), begin.alias("valid_from"), end.cast("date").alias("valid_to"))
+
+    opened, kept = version("_new", day, F.lit(None)), version("_old", F.col("valid_from"), F.lit(None))
+    versions = (
+        F.when(F.col("_new").isNull() | F.col("_old").eqNullSafe(F.col("_new")), F.array(kept))
+        .when(F.col("_old").isNull() | (F.col("valid_from") == day), F.array(opened))
+        .otherwise(F.array(version("_old", F.col("valid_from"), day), opened))
+    )
+    joined = current.join(new, F.col("_key").eqNullSafe(F.col("_new_key")), "full").select(F.explode(versions).alias("_v"))
+    now = joined.select("_v.row.*", "_v.valid_from", "_v.valid_to")
+    return publish_version(spark, history.where("valid_to IS NOT NULL").unionByName(now), history_dir)
+
+
 def scd1_upsert(dimension: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Type 1 update: change rows replace dimension rows by key, new keys are inserted.
 
