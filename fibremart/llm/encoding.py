@@ -34,6 +34,7 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Byte positions where a piece begins: every row start and every safe cut inside the rows.
 
     A multi-byte character with lead byte C2 or E1 to E3 may be white space; no cut follows one.
+    White space before a word is split by its last character, so only a line feed right after a word ends a piece.
     """
     if not len(data):
         return np.zeros(0, dtype=np.int64)
@@ -44,7 +45,7 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     ascii_word = (before < 0x80) & ~_BLANK[before]
     after_word = ascii_word | ((before >= 0x80) & (two != 0xC2) & ((three < 0xE1) | (three > 0xE3)))
     cut = _BLANK[data] & after_word
-    cut |= (before == 0x0A) & (data < 0x80) & ~_BLANK[data]
+    cut[1:] |= (before[1:] == 0x0A) & after_word[:-1] & (data[1:] < 0x80) & ~_BLANK[data[1:]]
     cut |= _LETTER[before] & _MARK[data]
     cut[bounds[:-1][np.diff(bounds) > 0]] = True
     return np.flatnonzero(cut)
