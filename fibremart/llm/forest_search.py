@@ -60,14 +60,19 @@ class Forest:
             out.append(node + (tree - 1) * 2**self.depth)
         return np.stack(out, axis=1)
 
-    def opened(self, query: np.ndarray, count: int) -> list[int]:
-        """The ``count`` most promising leaves of all trees for a query, best first."""
+    def opened(self, query: np.ndarray, count: int, sizes: np.ndarray, least: int) -> list[int]:
+        """The ``count`` most promising leaves of all trees for a query, best first.
+
+        More are opened until those of one tree hold ``least`` vectors by ``sizes``, or none is left.
+        """
         margins = self.normals[:, :, :-1] @ query - self.cuts
         queue, found = [(0.0, tree, 1) for tree in range(len(margins))], []
-        while queue and len(found) < count:
+        held = [0] * len(margins)
+        while queue and (len(found) < count or max(held) < least):
             wrong, tree, node = heapq.heappop(queue)
             if node >= 2**self.depth:
                 found.append(node + (tree - 1) * 2**self.depth)
+                held[tree] += int(sizes[found[-1]])
                 continue
             margin = float(margins[tree, node])
             heapq.heappush(queue, (wrong + min(margin, 0.0) ** 2, tree, 2 * node + 1))
@@ -92,7 +97,8 @@ def nearest_by_forest(
 
     Queries are the rows whose id is divisible by ``every``. Returns query_id, rank, vec_id and the exact
     score, ties to the smaller vec_id. Zero vectors take no part; see ``clean_vectors`` for other odd
-    rows. The share of leaves opened, and with it the recall, is the same at every size.
+    rows. The share of leaves opened, and with it the recall, is the same at every size, but
+    a query gets ``best`` rows, or all others if there are fewer.
     """
     whole = clean_vectors(df, vec_id, vector).where(F.exists("vector", lambda x: x != 0))
     whole = cut_lineage(whole)
@@ -110,10 +116,13 @@ def nearest_by_forest(
 
     def ask(frames):
         for rows in frames:
-            cells = [forest.opened(v, opened) for v in rows["vector"]]
+            cells = [forest.opened(v, opened, sizes, best + 1) for v in rows["vector"]]
             yield pd.DataFrame({"cells": cells, "query_id": rows["vec_id"], "vector": rows["vector"]})
 
     members = whole.mapInPandas(file, "cells array<long>, vec_id long, vector array<double>")
+    sizes = np.zeros(trees * 2**depth, dtype=np.int64)
+    for cell, count in members.groupBy("vec_id").agg(F.min("cells").alias("cells")).select(F.explode("cells").alias("cell")).groupBy("cell").count().collect():
+        sizes[cell] = count
     queries = whole.where(F.col("vec_id") % every == 0).mapInPandas(ask, "cells array<long>, query_id long, vector array<double>")
 
     def score(asked, rows):

@@ -34,6 +34,12 @@ def test_exact_search_equals_all_products(vectors):
     assert exact_search.exact_top_products(df.where("false"), "vec_id", "embedding").count() == 0
 
 
+@pytest.mark.parametrize("count", [15, 25])
+def test_forest_search_of_a_small_table_gives_all_it_can(vectors, count):
+    found = forest_search.nearest_by_forest(vectors[0].where(f"vec_id < {count}"), "vec_id", "embedding", every=5).groupBy("query_id").count().collect()
+    assert {tuple(r) for r in found} == {(q, min(count - 1, 20)) for q in range(0, count, 5)}
+
+
 def test_forest_finds_most_of_the_nearest(vectors):
     df, points = vectors
     found = {}
