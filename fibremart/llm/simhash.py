@@ -201,10 +201,14 @@ def near_duplicate_report(docs: DataFrame, words: int = 3, most: int = 2) -> Dat
 def keep_one_of_each(docs: DataFrame, words: int = 3, most: int = 2) -> DataFrame:
     """``docs`` with one document, that of the smallest doc_id, of each group of near duplicates.
 
-    A doc_id names one document: rows that repeat both doc_id and text are kept once. Rows without a doc_id stay.
+    Rows that repeat both doc_id and text are kept once. Rows that share a doc_id but not the text are judged each
+    by its own text. Rows without a doc_id stay.
     """
     groups = cut_lineage(near_duplicates(docs, words, most).where("doc_id IS NOT NULL"))
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("_n")).where("_n > 1").select("doc_id").join(copies, "doc_id", "left_anti")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(copies.unionByName(repeated), "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    copies = groups.where("doc_id <> component_id").select("doc_id", "fingerprint").distinct()
+    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("_n")).where("_n > 1").select("doc_id")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).withColumn("_row", F.xxhash64("doc_id", "text"))
+    marked = fingerprints(once.select(F.col("_row").alias("doc_id"), "text"), words).toDF("_row", "_code")
+    once = once.join(marked, "_row").join(copies.toDF("_doc", "_copy"), F.expr("doc_id = _doc AND _code = _copy"), "left_anti")
+    gone = copies.select("doc_id").unionByName(repeated)
+    return docs.join(gone, "doc_id", "left_anti").unionByName(once.select(docs.columns)).select(docs.columns)
