@@ -35,6 +35,17 @@ LOAD_KEYS = {t: [key_column(t)] for t in LOAD_ORDER}
 LOAD_KEYS["installation_techniciens"] = ["installation_id", "technicien_id"]
 
 
+# Values of columns that a landed table may lack as a whole.
+COLUMN_DEFAULTS = {t: {"created_at": F.localtimestamp} for t in ("agents", "techniciens", "abonnes")} | {
+    "soumissions": {"statut": lambda: F.lit("soumis")}}
+
+
+def with_defaults(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with absent columns filled by their defaults; a column that is present keeps its NULLs."""
+    absent = {c: v for c, v in COLUMN_DEFAULTS.get(table, {}).items() if c not in df.columns}
+    return df.withColumns({c: v().cast(SCHEMAS[table][c].dataType) for c, v in absent.items()}) if absent else df
+
+
 def conform_sources(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Write conformed rows per table to ``out_dir/conformed/<table>`` and rejected rows (with reasons)
     to ``out_dir/quarantine/table_name=<table>``; returns the quarantine table."""
@@ -66,7 +77,8 @@ def read_store_table(spark: SparkSession, store_dir: str, table: str) -> DataFra
 def load_sources(spark: SparkSession, tables: Mapping[str, DataFrame], store_dir: str) -> DataFrame:
     """Validate and append landed tables to the store, parents first, publishing all tables together.
 
-    Per table: rows failing conformance are quarantined; exact repeated rows load once; rows
+    Per table: absent columns take their defaults (see ``with_defaults``), which do not count when a row is compared with
+    the store; rows failing conformance are quarantined; exact repeated rows load once; rows
     whose key appears in more than one distinct row are quarantined as 'duplicate_key'. A row that the
     store already holds counts as a repeat; one with a stored key but other values is quarantined as
     'existing_key'. The quarantine keeps each row whole, as JSON in source_row. Returns table_name, rows_loaded, rows_rejected.
@@ -86,7 +98,7 @@ def load_sources(spark: SparkSession, tables: Mapping[str, DataFrame], store_dir
         keys = LOAD_KEYS[table]
         columns = [f.name for f in SCHEMAS[table].fields]
         staging = f"{staging_root}/{table}"
-        tables[table].withColumn("_reason", rejection_reason(table)).groupBy(*columns, "_reason").agg(
+        with_defaults(tables[table], table).withColumn("_reason", rejection_reason(table)).groupBy(*columns, "_reason").agg(
             F.count(F.lit(1)).alias("_copies")
         ).write.mode("overwrite").parquet(staging)
         staged = spark.read.parquet(staging)
@@ -97,7 +109,8 @@ def load_sources(spark: SparkSession, tables: Mapping[str, DataFrame], store_dir
         existing = stored.select(*keys).distinct()
         single = distinct.join(clashing, keys, "left_anti")
         fresh = single.join(existing, keys, "left_anti")
-        changed = single.join(existing, keys, "left_semi").subtract(stored)
+        given = [c for c in columns if c in tables[table].columns]
+        changed = with_defaults(single.join(existing, keys, "left_semi").select(*given).subtract(stored.select(*given)), table).select(*columns)
         row_id = F.col(key_column(table)).cast("string").alias("row_id")
         rejected = staged.where(F.col("_reason").isNotNull()).select(
             F.lit(table).alias("table_name"), row_id, F.col("_reason").alias("reason"), whole_row(table),

@@ -47,6 +47,16 @@ def test_quality_report_has_every_declared_test(spark, sf_small):
     assert jobs.quality_report(spark, sf_small).count() == 84
 
 
+def test_absent_columns_take_their_defaults(spark, sf_small, tmp_path):
+    src, store = Sources(spark, sf_small), str(tmp_path / "store")
+    whole = {t: src[t] for t in loads.LOAD_ORDER}
+    lacking = whole | {"agents": whole["agents"].drop("created_at"), "soumissions": whole["soumissions"].drop("statut")}
+    report = {r["table_name"]: r for r in loads.load_sources(spark, lacking, store).collect()}
+    assert report["agents"]["rows_loaded"] > 0 and report["soumissions"]["rows_loaded"] > 0
+    assert loads.read_store_table(spark, store, "agents").where("created_at IS NULL").count() == 0
+    assert [r[0] for r in loads.read_store_table(spark, store, "soumissions").select("statut").distinct().collect()] == ["soumis"]
+
+
 def test_load_law_and_rerun_adds_nothing(spark, data_root, tmp_path):
     odd = f"{data_root}/odd"
     store = str(tmp_path / "store")
