@@ -1,7 +1,7 @@
 """Runnable corpus jobs: each takes ``(spark, source_dir)`` and applies one operator to a whole table there.
 
 ``source_dir`` holds documents.parquet (doc_id, text), labels.parquet (doc_id, quality) and
-embeddings.parquet (vec_id, embedding). Tokenizer files are looked up in ``tokenizers``, by default the folder that
+embeddings.parquet (vec_id, embedding), benchmark.parquet (item_id, text). Tokenizer files are looked up in ``tokenizers``, by default the folder that
 the environment variable TOKENIZER_DIR names; every machine needs them under that path.
 """
 
@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fibremart.llm import exact_search, forest_search, packing, passages, pii, quality, reuse, shards, simhash
+from fibremart.llm import collocations, contamination, exact_search, forest_search, packing, passages, pii, quality, reuse, shards, simhash
 from fibremart.session import new_run_dir
 
 END_ID = 1
@@ -72,3 +72,14 @@ def token_digests(spark: SparkSession, source_dir: str, tokenizers: str | None =
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """About the twenty nearest vectors of every twentieth vector by inner product."""
     return forest_search.nearest_by_forest(spark.read.parquet(f"{source_dir}/embeddings.parquet"), "vec_id", "embedding")
+
+
+def phrase_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations.collocations(_documents(spark, source_dir))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark too, by runs of ten words."""
+    benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    return contamination.contamination_report(contamination.find_benchmark_text(_documents(spark, source_dir).select("doc_id", "text"), benchmark))

@@ -6,7 +6,7 @@ bounds a task's memory whatever the number of rows in a batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,19 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 _BLOCK = 1 << 16
 _BASE = 0x9E3779B97F4A7C15 | 1
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+
+
+def byte_set(values: Iterable[int]) -> np.ndarray:
+    """Table that tells for each byte whether it is one of ``values``."""
+    table = np.zeros(256, dtype=bool)
+    table[list(values)] = True
+    return table
+
+
+SPACE = byte_set(b" \t\n\v\f\r")
+#: Each byte with A to Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 0x20
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -81,12 +92,12 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tupl
         row = end
 
 
-def word_ranges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_ranges(data: np.ndarray, bounds: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte start and end of every word, and the first word of each row (rows + 1 values).
 
-    Words are runs without blank, tab, line feed, vertical tab, form feed or carriage return.
+    Words are runs without the bytes in the table ``apart``: blank, tab, line feed, vertical tab, form feed or carriage return.
     """
-    inside = ~_SPACE[data]
+    inside = ~apart[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     at = bounds[:-1][bounds[:-1] < len(data)]
