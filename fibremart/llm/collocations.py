@@ -1,7 +1,7 @@
 """Find phrases whose words keep together, through the weighted de Bruijn graph of word runs.
 
 1. Edges are runs of ``LONGEST`` words, joining the two nodes of one word less that they overlap; each carries its count. A task
-   counts the edges of its texts before they are shuffled. Near the end of a piece runs are shorter, and are counted too.
+   counts the edges of its texts and sends each node with the words that follow it. Near the end of a piece runs are shorter.
 2. A shorter run is followed by another word or ends its piece, so its count is the sum of the edges that
    leave it plus the runs that end there. No text is read again for it.
 3. Nodes with one way in and one way out are compacted, so a phrase comes with the fixed passage it is part of.
@@ -25,7 +25,8 @@ LEAST_COUNT = 10
 LISTED = 2000
 ABSORBED_PERCENT = 50
 NO_LANGUAGE = "und"
-_CHUNK_WORDS = 4_000_000
+_CHUNK_WORDS = 2_000_000
+_SUMMED_ROWS = 200_000
 _MARK = byte_set(b".,;:!?\n\v\f\r")
 _APART = _MARK | byte_set(b" \t")
 
@@ -45,8 +46,14 @@ def _words(batches):
             yield batch["lang"].slice(begin, end - begin).take(pa.array(row)), words, np.cumsum(_MARK[data])[start] + row
 
 
+def _joined(values: pa.Array, first: np.ndarray, by: str) -> pa.Array:
+    """Runs of ``values`` that begin at the places ``first``, each as one text."""
+    lists = pa.LargeListArray.from_arrays(pa.array(np.append(first, len(values)), pa.int64()), values)
+    return pc.binary_join(lists, pa.scalar(by, values.type))
+
+
 def _counted(langs: list, words: list, pieces: list):
-    """Counts of the runs that start at each word, in the order of their texts, a batch for each language."""
+    """Nodes of some texts in ascending order with the words that follow them and their counts, a batch for each language."""
     lang = pc.fill_null(pa.concat_arrays(langs), NO_LANGUAGE).dictionary_encode()
     coded = pa.concat_arrays(words).dictionary_encode()
     order = pc.sort_indices(coded.dictionary).to_numpy()
@@ -63,22 +70,26 @@ def _counted(langs: list, words: list, pieces: list):
     spoken = lang.indices.to_numpy()
     for code, name in enumerate(lang.dictionary.to_pylist()):
         here = np.flatnonzero(spoken == code)
-        run, known = np.zeros(len(here), dtype=np.int64), [np.zeros(1, dtype=np.int64)]
+        run, known = np.zeros(len(here), dtype=np.int64), []
         for column in columns:  # runs of one word more are told apart by the shorter run and the next word
             keys, run = np.unique(run * len(texts) + column[here], return_inverse=True)
             known.append(keys)
-        count, at, parts = np.bincount(run), np.arange(len(known[-1])), []
-        for keys in known[:0:-1]:
-            parts.append(texts.take(pa.array(keys[at] % len(texts))))
-            at = keys[at] // len(texts)
-        phrase = pc.utf8_rtrim(pc.binary_join_element_wise(*parts[::-1], pa.scalar(" ", pa.large_string())), characters=" ")
-        for i in range(0, len(count), 100_000):
-            rows = phrase.slice(i, 100_000)
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(pa.scalar(name), len(rows)), rows.cast(pa.string()), pa.array(count[i : i + 100_000], pa.int64())], ["lang", "run", "n"])
-
-
-def _edges(batches):
+        count, (at, following) = np.bincount(run), np.divmod(known.pop(), len(texts))
+        first, parts = np.flatnonzero(np.diff(at, prepend=-1)), []
+        nodes = np.arange(len(first))
+        for keys in reversed(known):
+            nodes, last = np.divmod(keys[nodes], len(texts))
+            parts.append(texts.take(pa.array(last)))
+        node = pc.utf8_rtrim(pc.binary_join_element_wise(*parts[::-1], pa.scalar(" ", pa.large_string())), characters=" ")
+        counts = _joined(pa.array(count).cast(pa.large_string()), first, ",")
+        counts = pc.if_else(pa.array(np.maximum.reduceat(count, first) > 1), counts, pa.scalar(None, counts.type))
+        columns_out = [c.cast(pa.string()) for c in (node, _joined(texts.take(pa.array(following)), first, " "), counts)]
+        rows = pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(name), len(node)), *columns_out], ["lang", "node", "following", "counts"])
+        for i in range(0, len(rows), 50_000):
+            yield rows.slice(i, 50_000)
+
+
+def _nodes(batches):
     held, size = [], 0
     for part in _words(batches):
         held.append(part)
@@ -90,6 +101,81 @@ def _edges(batches):
         yield from _counted(*map(list, zip(*held, strict=True)))
 
 
+def _followers(table: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words that follow the nodes of ``table``, how many each row has, and their counts."""
+    following = pc.split_pattern(table["following"].combine_chunks(), " ")
+    size = pc.list_value_length(following).to_numpy()
+    count, given = np.ones(size.sum(), dtype=np.int64), table["counts"].combine_chunks()
+    count[np.repeat(given.is_valid().to_numpy(zero_copy_only=False), size)] = pc.split_pattern(given.drop_null(), ",").flatten().cast(pa.int64())
+    return following.flatten(), size, count
+
+
+def _as_one_row(table: pa.Table) -> pa.Table:
+    """Rows of a single node added up, so a node that many tasks met stays small."""
+    following, _, count = _followers(table)
+    sums = pa.table({"word": following, "n": count}).group_by("word").aggregate([("n", "sum")]).combine_chunks()
+    row = {"following": " ".join(sums["word"].to_pylist()), "counts": ",".join(map(str, sums["n_sum"].to_pylist()))}
+    return pa.Table.from_pylist([{"lang": table["lang"][0].as_py(), "node": table["node"][0].as_py(), **row}], table.schema)
+
+
+def _flows(table: pa.Table, new: np.ndarray, least: int) -> pa.RecordBatch:
+    """Counts of the frequent edges and nodes in whole nodes' rows, and what these add to the counts of shorter runs."""
+    group = np.cumsum(new) - 1
+    lang, node = (table[c].combine_chunks().filter(pa.array(new)) for c in ("lang", "node"))
+    following, size, count = _followers(table)
+    following = following.dictionary_encode()
+    words = max(len(following.dictionary), 1)
+    keys, edge = np.unique(np.repeat(group, size) * words + following.indices.to_numpy(), return_inverse=True)
+    edges = np.bincount(edge, weights=count).astype(np.int64)
+    flow = np.bincount(np.repeat(group, size), weights=count).astype(np.int64)
+
+    at, next_word = np.divmod(keys, words)
+    goes_on = pc.not_equal(following.dictionary, "").to_numpy(zero_copy_only=False)
+    kept = np.flatnonzero((edges >= least) & goes_on[next_word])
+    longest = pc.binary_join_element_wise(node.take(pa.array(at[kept])), following.dictionary.take(pa.array(next_word[kept])), " ")
+    parts = [(lang.take(pa.array(at[kept])), longest, np.full(len(kept), LONGEST), edges[kept])]
+    split = pc.split_pattern(node, " ")
+    held = pc.list_value_length(split).to_numpy()
+    whole = np.flatnonzero((held == LONGEST - 1) & (flow >= least))
+    parts.append((lang.take(pa.array(whole)), node.take(pa.array(whole)), np.full(len(whole), LONGEST - 1), flow[whole]))
+    for shorter in range(LONGEST - 1):
+        rows = np.flatnonzero(held >= shorter)
+        front = pc.binary_join(pc.list_slice(split.take(pa.array(rows)), 0, shorter), " ") if shorter else pa.repeat("", len(rows))
+        sums = pa.table({"lang": lang.take(pa.array(rows)), "phrase": front, "n": flow[rows]}).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+        parts.append((sums["lang"].combine_chunks(), sums["phrase"].combine_chunks(), np.full(len(sums), shorter), sums["n_sum"].to_numpy()))
+    columns = [pa.concat_arrays([p[0] for p in parts]), pa.concat_arrays([p[1] for p in parts])]
+    numbers = [pa.array(np.concatenate([p[k] for p in parts]), pa.int64()) for k in (2, 3)]
+    return pa.RecordBatch.from_arrays([*columns, *numbers], ["lang", "phrase", "size", "n"])
+
+
+def _summed(batches, least: int):
+    """Flows of the nodes of a partition sorted by node, a few hundred thousand rows at a time."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows < _SUMMED_ROWS:
+            continue
+        table, new = _node_starts(held)
+        last = int(np.flatnonzero(new)[-1])
+        if last:
+            yield _flows(table.slice(0, last), new[:last], least)
+        rest = table.slice(last)
+        held, rows = (_as_one_row(rest) if len(rest) > _SUMMED_ROWS // 2 else rest).to_batches(), 0
+    if held:
+        table, new = _node_starts(held)
+        if len(table):
+            yield _flows(table, new, least)
+
+
+def _node_starts(batches: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+    table = pa.Table.from_batches(batches).combine_chunks()
+    new = np.ones(len(table), dtype=bool)
+    if len(table) > 1:
+        new[1:] = pc.or_(*(pc.not_equal(table[c].slice(1), table[c].slice(0, len(table) - 1)) for c in ("lang", "node"))).to_numpy()
+    return table, new
+
+
 def _first(phrase: str, words: int):
     return F.substring_index(phrase, " ", words)
 
@@ -103,19 +189,10 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
 
     The empty phrase of size 0 counts all words of a language.
     """
-    edges = docs.select("lang", "text").mapInArrow(_edges, "lang string, run string, n long")
-    dealt = edges.repartition("lang", _first("run", LONGEST - 1)).withColumn("node", _first("run", LONGEST - 1))
-    size = F.length("phrase") - F.length(F.translate("phrase", " ", "")) + 1
-    whole = dealt.groupBy("lang", "node", F.col("run").alias("phrase")).agg(F.sum("n").alias("n")).withColumn("size", size).where(
-        (F.col("n") >= least) & (F.col("size") == LONGEST)).drop("node")
-    nodes = dealt.groupBy("lang", F.col("node").alias("phrase")).agg(F.sum("n").alias("n")).withColumn("size", size)
-    counted = stored(whole.unionByName(nodes), "phrases")
-    frequent = F.col("n") >= least
-    found, level = counted.where(frequent & (F.col("size") >= LONGEST - 1)), counted.where(F.col("size") < LONGEST)
-    for words in range(LONGEST - 2, -1, -1):
-        level = level.groupBy("lang", _first("phrase", words).alias("phrase")).agg(F.sum("n").alias("n")).withColumn("size", F.lit(words))
-        found = found.unionByName(level.where(frequent))
-    return stored(found, "phrase-counts")
+    nodes = docs.select("lang", "text").mapInArrow(_nodes, "lang string, node string, following string, counts string")
+    dealt = nodes.repartition("lang", "node").sortWithinPartitions("lang", "node")
+    flows = dealt.mapInArrow(lambda batches: _summed(batches, least), "lang string, phrase string, size long, n long")
+    return stored(flows.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrase-counts")
 
 
 def _scored(counts: DataFrame) -> DataFrame:

@@ -156,15 +156,15 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text")
     """``docs`` without the words of ``text`` that stand in ``benchmark``; all rows and columns stay, NULL texts too."""
     into = free_name(docs, "contamination")
     found = find_benchmark_text(docs, benchmark, text, into=into)
-    place, spans = docs.columns.index(text), len(docs.columns)
+    columns, place = docs.columns, docs.columns.index(text)
 
     def cut(batches):
         for batch in batches:
             texts = []
-            for whole, hits in zip(batch.column(place).to_pylist(), batch.column(spans).to_pylist(), strict=True):
+            for whole, hits in zip(batch.column(place).to_pylist(), batch.column(len(columns)).to_pylist(), strict=True):
                 edges = [0, *(e for s in hits["spans"] for e in (s["start"], s["end"])), None]
                 texts.append("".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)) if hits["spans"] else whole)
-            kept = batch.select(docs.columns)
+            kept = batch.select(columns)
             yield kept.set_column(place, text, pa.array(texts, batch.column(place).type))
 
     return found.mapInArrow(cut, docs.schema)

@@ -14,7 +14,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 
-from fibremart.llm.textbytes import RangeHash, ragged
+from fibremart.llm.textbytes import range_keys, ragged
 
 LONGEST_KEPT = 64
 
@@ -52,7 +52,7 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class IdStore:
-    """Token ids of byte ranges met before, by the hash of the range; forgotten all at once when full."""
+    """Token ids of byte ranges met before, by the key of the range; forgotten all at once when full."""
 
     def __init__(self, max_entries: int, max_ids: int = 50_000_000):
         self.max_entries, self.max_ids = max_entries, max_ids
@@ -190,7 +190,7 @@ class PieceEncoder:
         """All ids of the rows in order, and the bounds of each row among them (rows + 1 values)."""
         start = piece_starts(data, bounds)
         end = np.append(start[1:], len(data))[: len(start)]
-        ids, counts = self.encode_ranges(data, start, end, RangeHash(data)(start, end))
+        ids, counts = self.encode_ranges(data, start, end, range_keys(data, start, end))
         total = np.concatenate([[0], np.cumsum(counts)])
         return ids, total[np.searchsorted(start, bounds)]
 

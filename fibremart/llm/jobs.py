@@ -29,7 +29,7 @@ def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages that an earlier document holds too, to cut or to inspect before training."""
-    return passages.shared_passages(_documents(spark, source_dir))
+    return passages.shared_passages(_documents(spark, source_dir)).drop("doc_key", "other_doc_key")
 
 
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from fibremart.llm.encoding import IdStore, PieceEncoder, encoder, piece_starts
 from fibremart.llm.tasks import map_texts
-from fibremart.llm.textbytes import RangeHash, mix, ragged
+from fibremart.llm.textbytes import mix, ragged, range_keys
 
 CHUNK_PIECES = 128
 _WINDOW = 4
@@ -40,8 +40,7 @@ class ChunkEncoder:
         if not len(start):
             return np.zeros(0, dtype=np.uint32), np.zeros(len(bounds), dtype=np.int64)
         end = np.append(start[1:], len(data))
-        range_hash = RangeHash(data)
-        hashes = range_hash(start, end)
+        hashes = range_keys(data, start, end)
         opens = np.zeros(len(start), dtype=bool)
         opens[1:] = self._chunk_ends(hashes)[:-1]
         row_first = np.searchsorted(start, bounds[:-1][np.diff(bounds) > 0])
@@ -54,17 +53,19 @@ class ChunkEncoder:
             ids, counts = self.pieces.encode_ranges(data, start[part], end[part], hashes[part])
             return ids, np.add.reduceat(counts, np.cumsum(size[at]) - size[at])
 
-        ids, counts = self.store.fetch(range_hash(start[first], end[first + size - 1]), encode_new)
+        within = np.arange(len(start)) - np.repeat(first, size)
+        chunks = mix(np.add.reduceat(mix(hashes + within.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), first))
+        ids, counts = self.store.fetch(chunks, encode_new)
         total = np.concatenate([[0], np.cumsum(counts)])
         row_bounds = total[np.searchsorted(start[first], bounds)]
 
         joint = first[~np.isin(first, row_first)]
-        differs = self._disagreeing(data, start, end, hashes, joint, range_hash)
+        differs = self._disagreeing(data, start, end, hashes, joint)
         if len(differs):
             ids, row_bounds = self._encode_anew(data, bounds, ids, row_bounds, start[differs])
         return ids, row_bounds
 
-    def _disagreeing(self, data, start, end, hashes, joint, range_hash) -> np.ndarray:
+    def _disagreeing(self, data, start, end, hashes, joint) -> np.ndarray:
         """Joints whose two pieces have other ids together than apart."""
         if not len(joint):
             return joint

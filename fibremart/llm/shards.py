@@ -113,7 +113,7 @@ def write_training_order(
             yield _write_shard(f"{path}/shard-{shard:08d}.bin", group, shard, shard * shard_sequences, stride)
 
     shards = max(1, -(-total // shard_sequences))
-    ordered = texts.mapInArrow(place, schema).repartition(shards, "shard").sortWithinPartitions("slot")
+    ordered = texts.mapInArrow(place, schema).repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
     manifest = ordered.mapInArrow(
         write, "slot long, shard long, byte_offset long, n_tokens long, ids_crc32 long, first_doc_id long, last_doc_id long"
     )

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fibremart.llm.tasks import map_texts
+from fibremart.llm.tasks import free_name, map_texts
 from fibremart.llm.textbytes import ragged, word_ranges
 from fibremart.operators.graph import connected_components
 from fibremart.operators.joins import join_spread
@@ -207,8 +207,11 @@ def keep_one_of_each(docs: DataFrame, words: int = 3, most: int = 2) -> DataFram
     groups = cut_lineage(near_duplicates(docs, words, most).where("doc_id IS NOT NULL"))
     copies = groups.where("doc_id <> component_id").select("doc_id", "fingerprint").distinct()
     repeated = groups.groupBy("doc_id").agg(F.count("*").alias("_n")).where("_n > 1").select("doc_id")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).withColumn("_row", F.xxhash64("doc_id", "text"))
-    marked = fingerprints(once.select(F.col("_row").alias("doc_id"), "text"), words).toDF("_row", "_code")
-    once = once.join(marked, "_row").join(copies.toDF("_doc", "_copy"), F.expr("doc_id = _doc AND _code = _copy"), "left_anti")
+    row = free_name(docs, "_row")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).withColumn(row, F.xxhash64("doc_id", "text"))
+    marked = fingerprints(once.select(F.col(row).alias("doc_id"), "text"), words).toDF("_marked", "_code")
+    kept = marked.join(once.select(F.col(row).alias("_marked"), F.col("doc_id").alias("_id")), "_marked").join(
+        copies.toDF("_doc", "_copy"), F.expr("_id = _doc AND _code = _copy"), "left_anti").select(F.col("_marked").alias(row))
+    once = once.join(kept, row, "left_semi")
     gone = copies.select("doc_id").unionByName(repeated)
     return docs.join(gone, "doc_id", "left_anti").unionByName(once.select(docs.columns)).select(docs.columns)

@@ -6,11 +6,13 @@ bounds a task's memory whatever the number of rows in a batch.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SLICE_BYTES = 1 << 20
 _BLOCK = 1 << 16
@@ -59,7 +61,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class RangeHash:
-    """64-bit hash of any byte range, from one pass of prefix sums. Equal bytes give equal hashes."""
+    """64-bit hash of any byte range, from one pass of prefix sums.
+
+    Equal bytes give equal hashes, but hostile texts can share one too: compare the bytes where that matters.
+    """
 
     def __init__(self, data: np.ndarray):
         terms = data.astype(np.uint64)
@@ -76,6 +81,31 @@ class RangeHash:
         return mix((self.sums[end] - self.sums[start]) * _power(_INVERSE, start))
 
 
+_SECRET = int.from_bytes(os.urandom(8), "little") | 1
+_LONG = 256
+
+
+def range_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit keys of byte ranges, for stores that take equal keys as equal bytes.
+
+    A number drawn by each process goes into them, so no text can be made up to share the key of another one.
+    """
+    length = end - start
+    keys = mix(length.astype(np.uint64) ^ np.uint64(_SECRET))
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    words = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    open_, at = np.flatnonzero((length > 0) & (length <= _LONG)), 0
+    while len(open_):
+        left = length[open_] - at
+        unused = (8 * np.maximum(8 - left, 0)).astype(np.uint64)
+        word = (words[start[open_] + at] << unused) >> unused
+        keys[open_] = mix((keys[open_] ^ word) * np.uint64(_SECRET))
+        open_, at = open_[left > 8], at + 8
+    for k in np.flatnonzero(length > _LONG).tolist():
+        keys[k] = xxhash.xxh3_64_intdigest(data[start[k] : end[k]].tobytes(), seed=_SECRET)
+    return keys
+
+
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, UTF-8 bytes, row bounds in those bytes) for runs of rows; NULL reads as empty."""
     texts = pc.fill_null(column, "").cast(pa.large_string())
