@@ -114,7 +114,8 @@ def fact_customer_ltv(paiements: DataFrame, as_of: date) -> DataFrame:
 def fact_payment_success_rate(paiements: DataFrame, as_of: date) -> DataFrame:
     """Payment success by count and by amount per payment month and simplified payment type.
 
-    Over distinct payment rows; a payment succeeds when its amount is positive (NULL fails).
+    Over distinct payment rows; a payment succeeds when its amount is positive (NULL fails). Where a group has no
+    amount at all, the processed, failed and average amounts are NULL.
     ``avg_payment_amount`` truncates toward zero.
     """
     amount = F.col("montant")
@@ -130,7 +131,7 @@ def fact_payment_success_rate(paiements: DataFrame, as_of: date) -> DataFrame:
         F.count_if(ok).alias("successful_payments"),
         F.sum(amount).cast("long").alias("total_amount_processed"),
         F.sum(F.when(ok, amount).otherwise(F.lit(0))).cast("long").alias("successful_amount"),
-        F.sum(F.when(F.coalesce(ok, F.lit(False)), F.lit(0)).otherwise(F.coalesce(amount, F.lit(0)))).cast("long").alias("failed_amount"),
+        F.sum(F.when(ok, F.lit(0)).otherwise(amount)).cast("long").alias("failed_amount"),
     )
     return agg.select(
         "payment_year", "payment_month", "payment_ym", "simplified_payment_type", "total_payments",
@@ -525,7 +526,7 @@ g AS (
          count(*) FILTER (WHERE montant > 0) AS successful_payments,
          CAST(sum(montant) AS BIGINT) AS total_amount_processed,
          CAST(sum(CASE WHEN montant > 0 THEN montant ELSE 0 END) AS BIGINT) AS successful_amount,
-         CAST(sum(CASE WHEN COALESCE(montant > 0, false) THEN 0 ELSE COALESCE(montant, 0) END) AS BIGINT) AS failed_amount
+         CAST(sum(CASE WHEN montant > 0 THEN 0 ELSE montant END) AS BIGINT) AS failed_amount
   FROM p GROUP BY 1, 2, 3, 4
 )
 SELECT payment_year, payment_month, payment_ym, simplified_payment_type,

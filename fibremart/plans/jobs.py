@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fibremart import DEFAULT_AS_OF
 from fibremart.operators import dimensions as dims
 from fibremart.operators import facts
-from fibremart.operators import analyses, approx, derivations, graph, marts, models, planning, quality
+from fibremart.operators import analyses, approx, derivations, graph, marts, models, monitoring, planning, quality, retention
 from fibremart.plans import loads, warehouse
 from fibremart.session import new_run_dir
 from fibremart.streaming import payments as payments_stream
@@ -541,3 +541,30 @@ def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly share of initial, renewal and other payments in each zone, for collections planning."""
     src = Sources(spark, source_dir)
     return analyses.payment_method_mix(src["paiements"], src["abonnes"])
+
+
+# ---- retention and monitoring -----------------------------------------------------------------
+
+
+def mrr_movements(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly recurring revenue and what moved it: new, returning, growing, shrinking and lost subscribers."""
+    src = Sources(spark, source_dir)
+    return retention.mrr_movements(src["abonnements"], src["forfaits"], as_of)
+
+
+def churn_drivers(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Which plans, durations, zones, visits and ratings go with subscribers who do not renew."""
+    src = Sources(spark, source_dir)
+    return retention.churn_drivers(src["abonnements"], src["abonnes"], src["installations"], src["feedback"], as_of)
+
+
+def subscriber_survival(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of subscribers of each zone still served after each month, running subscriptions included."""
+    src = Sources(spark, source_dir)
+    return retention.subscriber_survival(src["abonnements"], src["abonnes"], as_of)
+
+
+def unusual_kpi_days(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Days whose sign-ups, revenue, completed visits or feedback are far from usual: incidents and broken loads."""
+    src = Sources(spark, source_dir)
+    return monitoring.unusual_days(monitoring.daily_figures(src["abonnes"], src["paiements"], src["installations"], src["feedback"]), as_of)

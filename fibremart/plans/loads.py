@@ -14,7 +14,9 @@ published loads, so all tables of a load appear together or not at all.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +42,14 @@ COLUMN_DEFAULTS = {t: {"created_at": F.localtimestamp} for t in ("agents", "tech
     "soumissions": {"statut": lambda: F.lit("soumis")}}
 
 
-def with_defaults(df: DataFrame, table: str) -> DataFrame:
-    """``df`` with absent columns filled by their defaults; a column that is present keeps its NULLs."""
+def with_defaults(df: DataFrame, table: str, load_time: datetime | None = None) -> DataFrame:
+    """``df`` with absent columns filled by their defaults; a column that is present keeps its NULLs.
+
+    ``load_time`` is the creation time of rows that lack one, by default the present time.
+    """
     absent = {c: v for c, v in COLUMN_DEFAULTS.get(table, {}).items() if c not in df.columns}
+    if load_time and "created_at" in absent:
+        absent["created_at"] = lambda: F.lit(load_time)
     return df.withColumns({c: v().cast(SCHEMAS[table][c].dataType) for c, v in absent.items()}) if absent else df
 
 
@@ -59,6 +66,31 @@ def conform_sources(spark: SparkSession, tables: Mapping[str, DataFrame], out_di
     ).select("table_name", "row_id", "reason")
 
 
+def load_extracts(
+    spark: SparkSession, extracts: Mapping[str, Sequence[DataFrame]], out_dir: str, load_time: datetime | None = None,
+) -> DataFrame:
+    """Load several extracts of each table, of which some lack columns that others have.
+
+    Each extract takes the defaults of the columns it lacks before the extracts of a table are put together, so a NULL in a column that
+    an extract does have stays one. Columns that no table declares are dropped, and an absent column without a default is NULL. Rows are then
+    checked and written as by ``conform_sources``. Returns table_name, row_id, created_at and statut of the loaded rows.
+    """
+    tables = {}
+    for table, parts in extracts.items():
+        columns = SCHEMAS[table].fields
+        filled = (with_defaults(part, table, load_time) for part in parts)
+        tables[table] = reduce(DataFrame.unionByName, (
+            df.select(*((F.col(c.name) if c.name in df.columns else F.lit(None)).cast(c.dataType).alias(c.name) for c in columns)) for df in filled))
+    conform_sources(spark, tables, out_dir)
+
+    def loaded(table: str) -> DataFrame:
+        rows, names = spark.read.parquet(f"{out_dir}/conformed/{table}"), SCHEMAS[table].fieldNames()
+        kept = {c: F.col(c) if c in names else F.lit(None).cast(t) for c, t in (("created_at", "timestamp_ntz"), ("statut", "string"))}
+        return rows.select(F.lit(table).alias("table_name"), F.col(key_column(table)).cast("string").alias("row_id"), *(v.alias(c) for c, v in kept.items()))
+
+    return reduce(DataFrame.unionByName, map(loaded, tables))
+
+
 def committed_loads(spark: SparkSession, store_dir: str) -> list[str]:
     return [name for name in list_children(spark, f"{store_dir}/commits") if write_complete(spark, f"{store_dir}/commits/{name}")]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fibremart.operators import analyses
+from fibremart.operators import analyses, monitoring, retention
 from fibremart.plans import jobs
 from tests.compare import assert_same_rows
 
@@ -31,6 +31,10 @@ CASES = {
     "technician_weekly_workload": (jobs.technician_weekly_workload, analyses.TECHNICIAN_WEEKLY_WORKLOAD_SQL),
     "late_payment_report": (jobs.late_payment_report, analyses.LATE_PAYMENT_REPORT_SQL),
     "visit_retry_report": (jobs.visit_retry_report, analyses.VISIT_RETRY_REPORT_SQL),
+    "mrr_movements": (jobs.mrr_movements, retention.MRR_MOVEMENTS_SQL),
+    "churn_drivers": (jobs.churn_drivers, retention.CHURN_DRIVERS_SQL),
+    "subscriber_survival": (jobs.subscriber_survival, retention.SUBSCRIBER_SURVIVAL_SQL),
+    "unusual_kpi_days": (jobs.unusual_kpi_days, monitoring.UNUSUAL_KPI_DAYS_SQL),
 }
 
 

@@ -68,7 +68,8 @@ def test_payment_success_rate_counts_missing_amounts_as_failed(spark):
     march, april = marts.fact_payment_success_rate(paid, date(2025, 6, 30)).orderBy("payment_ym").collect()
     assert (march["total_payments"], march["successful_payments"], march["failed_payments"]) == (3, 2, 1)
     assert (march["total_amount_processed"], march["successful_amount"], march["avg_payment_amount"]) == (40000, 40000, 13333)
-    assert (april["total_payments"], april["successful_payments"], april["failed_amount"]) == (1, 0, 0)
+    assert (april["total_payments"], april["successful_payments"], april["failed_amount"]) == (1, 0, None)
+    assert (april["total_amount_processed"], april["successful_amount"], april["avg_payment_amount"]) == (None, 0, None)
 
 
 def test_orphans_are_counted_per_relationship(spark, sf_small):
