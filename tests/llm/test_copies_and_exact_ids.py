@@ -31,25 +31,31 @@ def test_documents_that_hold_parts_of_a_passage_do_not_hide_its_copy(spark):
     assert sorted((r["doc_id"], r["other_doc_id"]) for r in found) == copies
 
 
-def test_seeds_cut_into_parts_keep_their_links():
+def test_seeds_cut_into_parts_keep_their_partners():
     rng = np.random.default_rng(3)
     rows = np.stack([rng.integers(0, 4, 3000), rng.integers(0, 9, 3000), rng.integers(0, 500, 3000), np.arange(3000)])
+    rows[1, rows[0] == 2] = 1  # a passage that a quarter of all documents hold
     rows = rows[:, np.lexsort(rows[::-1])]
+    context = dict(zip(rows[3].tolist(), rows[1].tolist(), strict=True))
 
     def links(batch):
-        columns = batch.to_pydict()
-        linked = [k for k, cut in enumerate(columns["open"]) if not cut]
-        return {(columns["c"][k], columns["b"][k]) for k in linked}, [k for k, cut in enumerate(columns["open"]) if cut], columns
-
-    want, none, _ = links(passages._partners(rows, True))
-    got, left = set(), []
-    for at in range(0, 3000, 130):
-        found, cut, columns = links(passages._partners(rows[:, at : at + 130], False))
-        got |= found
-        left += [[columns[c][k] for c in "abcd"] for k in cut]
-    across = np.array(left).T
-    got |= links(passages._partners(across[:, np.lexsort(across[::-1])], True))[0]
-    assert not none and want <= got and len(left) < 1000
+        columns = np.stack([batch[c].to_numpy(zero_copy_only=False) for c in ("open", "a", "b", "c", "d")]).astype(np.int64)
+        return columns[1:, columns[0] == 0], columns[1:, columns[0] == 1]
+
+    def nearest(found):
+        """For each place the least distance in the order of contexts to a partner."""
+        near = {}
+        for place, other in found[2:].T.tolist():
+            near[place] = min(near.get(place, 99), abs(context[place] - context[other]))
+        return near
+
+    want, none = links(passages._partners(rows, True))
+    parts = [links(passages._partners(rows[:, at : at + 130], False)) for at in range(0, 3000, 130)]
+    cut = np.concatenate([p[1] for p in parts], axis=1)
+    across, _ = links(passages._partners(cut[:, np.lexsort(cut[::-1])], True))
+    got = np.concatenate([*(p[0] for p in parts), across], axis=1)
+    assert (got[0] > got[1]).all() and nearest(got) == nearest(want)
+    assert not none.size and cut.shape[1] < 600
 
 
 def test_chains_equal_a_plain_search():
