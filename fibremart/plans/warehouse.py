@@ -7,6 +7,7 @@
 - ``write_partitioned``: month or zone partitions with dynamic partition overwrite.
 - ``incremental_append``: daily append of new source rows, idempotent on rerun.
 - ``refresh_months``: a fact stored by month, of which only changed months are written again.
+- ``refresh_marts``: all marts stored in parts (months, or groups of clients), of which only changed ones are written again.
 - ``track_changes``: every past version of each record, with the days it was valid.
 - ``scd1_upsert`` and ``publish_version``: type 1 dimension update written to a new version
   folder; readers take the latest complete version.
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from fibremart.operators import dimensions as dims
 from fibremart.operators import facts, marts
-from fibremart.session import input_digest, list_children, write_complete
+from fibremart.session import cut_lineage, input_digest, list_children, write_complete
 from fibremart.sources.tables import RAW_MODELS, raw_copy
 
 ModelFn = Callable[[Mapping[str, DataFrame]], DataFrame]
@@ -251,6 +252,54 @@ def refresh_monthly_facts(spark: SparkSession, sources: Mapping[str, DataFrame],
     return reports[0].unionByName(reports[1])
 
 
+#: How each mart is stored: the month its rows belong to, or the id whose hash deals them into groups.
+MART_MONTHS = {
+    "fact_monthly_revenue": "payment_ym", "fact_payment_success_rate": "payment_ym", "fact_customer_acquisition": "acquisition_month",
+    "fact_installation_efficiency": "installation_month", "fact_customer_satisfaction": "feedback_month",
+}
+MART_IDS = {
+    "fact_customer_ltv": "client_id", "fact_customer_lifecycle": "client_id", "fact_technician_performance": "technician_id",
+    "fact_churn_analysis": "client_id",
+}
+_PART = "mart_part"
+
+
+def _in_parts(mart: DataFrame, name: str, groups: int) -> DataFrame:
+    part = F.col(MART_MONTHS[name]) if name in MART_MONTHS else F.pmod(F.xxhash64(MART_IDS[name]), F.lit(groups))
+    return mart.withColumn(_PART, part.cast("string"))
+
+
+def refresh_marts(
+    spark: SparkSession, sources: Mapping[str, DataFrame], marts_dir: str, as_of: date, groups: int = 16,
+) -> DataFrame:
+    """Bring all nine marts under ``marts_dir`` up to ``sources`` and ``as_of``, writing only what changed.
+
+    Each mart is worked out anew, compared part by part with what is stored, and published as by ``refresh_months``: parts whose rows are unchanged
+    keep their files, readers see a mart before or after its refresh, and a refresh that was stopped is completed by the next one. The first
+    one stores all marts. Returns model, rows_before, rows_after, and rows_removed and rows_added, in which a changed row counts once each.
+    """
+    raw = {name: build(sources) for name, layer, build in warehouse_models(spark, as_of) if layer == "raw"}
+    report = []
+    for name, layer, build in warehouse_models(spark, as_of):
+        if layer != "marts":
+            continue
+        mart, folder = cut_lineage(_in_parts(build(raw), name, groups)), f"{marts_dir}/{name}"
+        before = read_months(spark, folder, mart.schema, _PART)
+        parts = refresh_months(spark, mart, folder, _PART).collect()
+        changed = [r["ym"] for r in parts if r["rewritten"]]
+        touched = F.coalesce(F.col(_PART).isin([p for p in changed if p is not None]), F.lit(None in changed))
+        sides = before.where(touched).withColumn("_more", F.lit(-1)).unionByName(mart.where(touched).withColumn("_more", F.lit(1)))
+        more = sides.groupBy(*mart.columns).agg(F.sum("_more").alias("_more")).agg(
+            F.sum(F.greatest(-F.col("_more"), F.lit(0))), F.sum(F.greatest("_more", F.lit(0)))).first()
+        report.append((name, sum(r["rows_before"] for r in parts), sum(r["rows_after"] for r in parts), more[0] or 0, more[1] or 0))
+    return spark.createDataFrame(report, "model string, rows_before bigint, rows_after bigint, rows_removed bigint, rows_added bigint")
+
+
+def read_mart(spark: SparkSession, marts_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A mart with the columns of ``schema`` as last published by ``refresh_marts``."""
+    return read_months(spark, f"{marts_dir}/{name}", StructType([*schema.fields]).add(_PART, "string"), _PART).drop(_PART)
+
+
 def track_changes(spark: SparkSession, extract: DataFrame, history_dir: str, key: str, taken_on: date) -> DataFrame:
     """Add what changed in ``extract``, taken on ``taken_on``, to the history of its records and return the history.
 
@@ -313,8 +362,20 @@ def read_current_version(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 # DuckDB statements for the reports of the builds above (as_of 2025-12-31).
+MART_SQL = {
+    "fact_monthly_revenue": marts.FACT_MONTHLY_REVENUE_SQL, "fact_customer_ltv": marts.FACT_CUSTOMER_LTV_SQL,
+    "fact_payment_success_rate": marts.FACT_PAYMENT_SUCCESS_RATE_SQL,
+    "fact_customer_acquisition": marts.FACT_CUSTOMER_ACQUISITION_SQL,
+    "fact_customer_lifecycle": marts.FACT_CUSTOMER_LIFECYCLE_SQL,
+    "fact_installation_efficiency": marts.FACT_INSTALLATION_EFFICIENCY_SQL,
+    "fact_technician_performance": marts.FACT_TECHNICIAN_PERFORMANCE_SQL,
+    "fact_customer_satisfaction": marts.FACT_CUSTOMER_SATISFACTION_SQL,
+    "fact_churn_analysis": marts.FACT_CHURN_ANALYSIS_SQL,
+}
+
+
 def _materialize_warehouse_sql() -> str:
-    from fibremart.operators import dimensions as d, facts as f, marts as m
+    from fibremart.operators import dimensions as d, facts as f
 
     staging = {
         "dim_agents": d.DIM_AGENTS_SQL, "dim_technicians": d.DIM_TECHNICIANS_SQL, "dim_clients": d.DIM_CLIENTS_SQL,
@@ -323,21 +384,11 @@ def _materialize_warehouse_sql() -> str:
         "fact_subscriptions": f.FACT_SUBSCRIPTIONS_SQL, "fact_payments": f.FACT_PAYMENTS_SQL,
         "fact_feedback": f.FACT_FEEDBACK_SQL,
     }
-    mart_sql = {
-        "fact_monthly_revenue": m.FACT_MONTHLY_REVENUE_SQL, "fact_customer_ltv": m.FACT_CUSTOMER_LTV_SQL,
-        "fact_payment_success_rate": m.FACT_PAYMENT_SUCCESS_RATE_SQL,
-        "fact_customer_acquisition": m.FACT_CUSTOMER_ACQUISITION_SQL,
-        "fact_customer_lifecycle": m.FACT_CUSTOMER_LIFECYCLE_SQL,
-        "fact_installation_efficiency": m.FACT_INSTALLATION_EFFICIENCY_SQL,
-        "fact_technician_performance": m.FACT_TECHNICIAN_PERFORMANCE_SQL,
-        "fact_customer_satisfaction": m.FACT_CUSTOMER_SATISFACTION_SQL,
-        "fact_churn_analysis": m.FACT_CHURN_ANALYSIS_SQL,
-    }
     parts = [f"SELECT '{name}' AS model, 'raw' AS layer, CAST(count(*) AS BIGINT) AS rows FROM {src}"
              for name, src in RAW_MODELS.items()]
     parts.append("SELECT 'dim_dates', 'staging', CAST(DATE '2026-12-31' - DATE '2020-01-01' + 1 AS BIGINT)")
     parts += [f"SELECT '{n}', 'staging', CAST(count(*) AS BIGINT) FROM ({q})" for n, q in staging.items()]
-    parts += [f"SELECT '{n}', 'marts', CAST(count(*) AS BIGINT) FROM ({q})" for n, q in mart_sql.items()]
+    parts += [f"SELECT '{n}', 'marts', CAST(count(*) AS BIGINT) FROM ({q})" for n, q in MART_SQL.items()]
     return "\nUNION ALL\n".join(parts)
 
 

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from fibremart.plans import warehouse
+from fibremart.sources.tables import Sources
+from tests.compare import normalise
 
 
 def test_refresh_writes_changed_months_only(spark, tmp_path):
@@ -41,3 +45,25 @@ def test_history_keeps_every_version(spark, tmp_path):
     assert apply(third, ("a", "1"), ("b", None)) == want
     assert apply(third, ("a", "1"), ("b", None)) == want
     assert apply(first, ("a", "0"), ("b", None)) == want
+
+
+def test_refreshed_marts_equal_a_full_build_and_keep_unchanged_months(spark, sf_small, tmp_path):
+    sources, day, folder = Sources(spark, sf_small).all(), date(2025, 12, 31), str(tmp_path)
+    late = F.date_format("date_paiement", "yyyy-MM") == "2024-06"
+    first = warehouse.refresh_marts(spark, sources | {"paiements": sources["paiements"].where(~late)}, folder, day)
+    assert all(r["rows_before"] == 0 and r["rows_added"] == r["rows_after"] > 0 for r in first.collect())
+    files = {p for p in tmp_path.rglob("*.parquet") if "/months/" in str(p)}
+    second = {r["model"]: r for r in warehouse.refresh_marts(spark, sources, folder, day).collect()}
+    assert all(r["rows_before"] - r["rows_removed"] + r["rows_added"] == r["rows_after"] for r in second.values())
+    assert second["fact_payment_success_rate"]["rows_added"] > 0 == second["fact_installation_efficiency"]["rows_added"]
+    new = {p for p in tmp_path.rglob("*.parquet") if "/months/" in str(p)} - files
+    assert {p.parent.name for p in new if "fact_payment_success_rate" in str(p)} == {"mart_part=2024-06"}
+    raw = {name: build(sources) for name, layer, build in warehouse.warehouse_models(spark, day) if layer == "raw"}
+    for name, layer, build in warehouse.warehouse_models(spark, day):
+        if layer == "marts":
+            whole = build(raw)
+            stored = warehouse.read_mart(spark, folder, name, whole.schema)
+            assert stored.columns == whole.columns and normalise(map(tuple, stored.collect())) == normalise(map(tuple, whole.collect()))
+    third = warehouse.refresh_marts(spark, sources, folder, day)
+    assert third.where("rows_removed + rows_added > 0").count() == 0
+    assert {p for p in tmp_path.rglob("*.parquet") if "/months/" in str(p)} == files | new
