@@ -177,10 +177,16 @@ def assign_service_areas(model, abonnes: DataFrame) -> DataFrame:
 
 
 def service_area_clusters(abonnes: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
-    """One row per service area: hub position, subscribers, mean and 90th percentile distance to the hub."""
+    """One row per service area: hub position, subscribers, mean and 90th percentile distance to the hub.
+
+    Subscribers without a usable position are counted in a row of their own, which has neither area nor hub.
+    """
     assigned = assign_service_areas(fit_service_areas(abonnes, k, seed), abonnes)
-    return assigned.groupBy("area_id", "hub_latitude", "hub_longitude").agg(
+    lat, lon = F.col("latitude"), F.col("longitude")
+    lost = abonnes.where(lat.isNull() | lon.isNull() | ((lat == 0) & (lon == 0))).agg(F.count(F.lit(1)).alias("subscribers")).where("subscribers > 0")
+    areas = assigned.groupBy("area_id", "hub_latitude", "hub_longitude").agg(
         F.count(F.lit(1)).alias("subscribers"),
         F.avg("distance_km").alias("avg_distance_km"),
         F.percentile_approx("distance_km", 0.9, 10_000).alias("p90_distance_km"),
     )
+    return areas.unionByName(lost, allowMissingColumns=True)

@@ -37,7 +37,9 @@ def test_service_areas_hold_on_unseen_subscribers(spark, sf_medium):
     assert unseen_km < 0.8 * one_hub_km
 
 
-def test_service_area_report_covers_every_located_subscriber(spark, sf_medium):
-    areas = jobs.service_area_clusters(spark, sf_medium).collect()
-    located = planning.located_subscribers(Sources(spark, sf_medium)["abonnes"]).count()
-    assert len(areas) == 4 and sum(r["subscribers"] for r in areas) == located
+def test_service_area_report_covers_every_subscriber(spark, sf_medium):
+    rows = jobs.service_area_clusters(spark, sf_medium).collect()
+    subscribers = Sources(spark, sf_medium)["abonnes"]
+    areas, lost = [r for r in rows if r["area_id"] is not None], [r for r in rows if r["area_id"] is None]
+    assert len(areas) == 4 and sum(r["subscribers"] for r in areas) == planning.located_subscribers(subscribers).count()
+    assert len(lost) == 1 and lost[0]["hub_latitude"] is None and sum(r["subscribers"] for r in rows) == subscribers.count()
