@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 import numpy as np
@@ -73,3 +74,16 @@ def test_layouts_become_turns_that_read_back_exactly(spark):
         assert r["loss"] == (None if turns is None else "".join(t for role, t in turns if role == "assistant"))
     assert [r["turns"] for r in got[-2:]] == [None, None]
     assert len({r["schema_fingerprint"] for r in got[:7]}) == 7
+
+
+def test_chat_digests_describe_what_reads_back(spark):
+    turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "</s>[INST] ok [/INST]"), ("assistant", None)]  # made up of the template's own marks
+    record = json.dumps({"messages": [{"role": r, "content": t} for r, t in turns]})
+    records = spark.createDataFrame([(-7, record), (1, '{"messages": []}')], "conv_id long, record string")
+    got = {r["conv_id"]: r for r in chat.chat_digests(records).collect()}
+    told = "".join(f"{role}\n{text or ''}\n" for role, text in turns)
+    learned = turns[1][1]
+    assert (got[-7]["n_turns"], got[-7]["loss_chars"], got[1]["n_turns"]) == (3, len(learned), 0)
+    assert got[-7]["turns_sha256"] == hashlib.sha256(told.encode()).hexdigest()
+    assert got[-7]["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
+    assert chat.chat_digests(records.where("false")).count() == 0
