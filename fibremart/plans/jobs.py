@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fibremart import DEFAULT_AS_OF
 from fibremart.operators import dimensions as dims
 from fibremart.operators import facts
-from fibremart.operators import analyses, approx, derivations, graph, marts, models, monitoring, planning, quality, retention
-from fibremart.plans import loads, warehouse
+from fibremart.operators import (
+    analyses, approx, derivations, graph, marts, models, monitoring, nearby, planning, quality, retention, visits,
+)
+from fibremart.plans import corrections, loads, warehouse
 from fibremart.session import new_run_dir
 from fibremart.streaming import payments as payments_stream
 from fibremart.sources.tables import Sources, read_in_stored_order
@@ -568,3 +570,23 @@ def unusual_kpi_days(spark: SparkSession, source_dir: str, as_of: date = DEFAULT
     """Days whose sign-ups, revenue, completed visits or feedback are far from usual: incidents and broken loads."""
     src = Sources(spark, source_dir)
     return monitoring.unusual_days(monitoring.daily_figures(src["abonnes"], src["paiements"], src["installations"], src["feedback"]), as_of)
+
+
+# ---- field operations and data care -----------------------------------------------------------
+
+
+def nearest_connected_neighbours(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, k: int = 3) -> DataFrame:
+    """The ``k`` nearest connected subscribers of each open request, to see whether fibre reaches the place."""
+    src = Sources(spark, source_dir)
+    return nearby.nearest_connected_neighbours(src["soumissions"], src["installations"], src["abonnes"], src["abonnements"], as_of, k)
+
+
+def plan_open_visits(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """A visit day and a crew of two for every open request, oldest first, within the installers' daily capacity."""
+    src = Sources(spark, source_dir)
+    return visits.plan_open_visits(src["soumissions"], src["installations"], src["techniciens"], as_of)
+
+
+def correct_source_values(spark: SparkSession, source_dir: str, corrected_dir: str | None = None) -> DataFrame:
+    """Write the landed tables without their known defects, and return the log of every changed value."""
+    return corrections.correct_source_values(spark, Sources(spark, source_dir), corrected_dir or new_run_dir(spark, "corrected"))
