@@ -6,22 +6,18 @@ id: a batch replayed after a stop rewrites exactly the folders it wrote the firs
 restart neither loses nor repeats rows.
 
 - ``ingest_payments``: quarantine rows failing conformance and upsert the rest by payment id
-  (the last version in stored order wins: landed file name, then row within the file). The table is a change log per batch plus compacted snapshots;
-  readers merge the latest snapshot with later batches (merge on read).
+  (the last version in stored order wins: landed file name, then row within the file). Each batch adds a part to the table;
+  parts are merged in sizes that grow, and readers merge the few that are left (merge on read).
 - ``running_monthly_revenue``: collected revenue per month over distinct successful payments,
-  with streaming de-duplication and additive per-batch deltas, so late rows for an old month
-  update it.
+  with streaming de-duplication and aggregation, so late rows for an old month update it.
 - ``running_feedback_nps``: NPS per month with Spark's stateful de-duplication and aggregation.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fibremart.operators.quality import rejection_reason, whole_row
 from fibremart.session import list_children, path_exists, remove_path, write_complete
@@ -68,22 +64,33 @@ def _latest_per_id(df: DataFrame, order: str) -> DataFrame:
     )
 
 
-def _merged_versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Latest version per id, with its order, over the newest finished snapshot and the finished batches after it."""
-    snapshots = [s for s in list_children(spark, f"{table_dir}/snapshots") if write_complete(spark, f"{table_dir}/snapshots/{s}")]
-    upto = int(snapshots[-1].split("=")[1]) if snapshots else -1
-    paths = [f"{table_dir}/log/{b}" for b in list_children(spark, f"{table_dir}/log") if b.startswith("batch=") and int(b.split("=")[1]) > upto]
-    paths = [p for p in paths if write_complete(spark, p)]
-    parts = [spark.read.parquet(f"{table_dir}/snapshots/{snapshots[-1]}")] if snapshots else []
-    if paths:
-        parts.append(spark.read.option("basePath", f"{table_dir}/log").parquet(*paths).drop("batch"))
-    return _latest_per_id(reduce(DataFrame.unionByName, parts), "_order") if parts else None
+def _parts(spark: SparkSession, table_dir: str) -> list[tuple[int, int]]:
+    """The fewest finished parts, each as its first and last batch, that together hold every finished batch."""
+    longest: dict[int, int] = {}
+    for name in list_children(spark, table_dir):
+        if write_complete(spark, f"{table_dir}/{name}"):
+            first, last = (int(n) for n in name.split("-"))
+            longest[first] = max(last, longest.get(first, last))
+    chosen, first = [], 0
+    while first in longest:
+        chosen.append((first, longest[first]))
+        first = longest[first] + 1
+    return chosen
+
+
+def _part_path(table_dir: str, part: tuple[int, int]) -> str:
+    return f"{table_dir}/{part[0]:012d}-{part[1]:012d}"
+
+
+def _merged_versions(spark: SparkSession, table_dir: str, parts: list[tuple[int, int]]) -> DataFrame:
+    """Latest version per id, with its order, over some parts of the table."""
+    return _latest_per_id(spark.read.parquet(*(_part_path(table_dir, p) for p in parts)), "_order")
 
 
 def read_payments_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The upserted payments table: latest compacted snapshot merged with the batches after it."""
-    merged = _merged_versions(spark, table_dir)
-    return spark.createDataFrame([], SCHEMAS["paiements"]) if merged is None else merged.select(*PAYMENT_COLUMNS)
+    """The upserted payments table: its parts merged, the last version of each payment."""
+    parts = _parts(spark, table_dir)
+    return _merged_versions(spark, table_dir, parts).select(*PAYMENT_COLUMNS) if parts else spark.createDataFrame([], SCHEMAS["paiements"])
 
 
 def ingest_payments(
@@ -92,10 +99,12 @@ def ingest_payments(
 ) -> DataFrame:
     """Run the ingestion stream over everything landed so far and return the payments table.
 
-    Every ``compact_every`` batches the table is compacted into a snapshot. What this run wrote and the
-    snapshot before the newest one replaces is removed; that one and its later batches stay for readers under way.
+    Each batch writes a part of the table. Every ``compact_every`` parts of one size are merged into one of the next size, so
+    a row is rewritten once for each size, however long the stream has run, and readers merge few parts. Merged parts
+    that this run wrote are removed at the next merge, which leaves readers under way time to finish.
     """
-    written: list[tuple[int, str]] = []
+    written: set[tuple[int, int]] = set()
+    merged: list[tuple[int, int]] = []
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("_reason", rejection_reason("paiements"))
@@ -105,18 +114,22 @@ def ingest_payments(
         # Stored order is a property of the row (landed file, then row in it), not of the batch
         # that read it, so the result does not depend on how the stream is cut into batches.
         good = tagged.where(F.col("_reason").isNull()).withColumn("_order", F.col("_pos"))
-        _latest_per_id(good, "_order").write.mode("overwrite").parquet(f"{table_dir}/log/batch={batch_id}")
-        written.append((batch_id, f"{table_dir}/log/batch={batch_id}"))
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            snapshot = f"{table_dir}/snapshots/upto={batch_id:012d}"
-            if not write_complete(spark, snapshot):
-                _merged_versions(spark, table_dir).write.mode("overwrite").parquet(snapshot)
-                kept_from = batch_id - compact_every
-                for old in [w for w in written if w[0] <= kept_from]:
-                    remove_path(spark, old[1])
-                    written.remove(old)
-                # A snapshot counts as one batch later than its last, so it outlives the batches it holds.
-                written.append((batch_id + 1, snapshot))
+        _latest_per_id(good, "_order").write.mode("overwrite").parquet(_part_path(table_dir, (batch_id, batch_id)))
+        written.add((batch_id, batch_id))
+        size = compact_every
+        while compact_every > 1 and (batch_id + 1) % size == 0:
+            size *= compact_every
+        size //= max(compact_every, 1)
+        if size > 1:
+            for old in merged:
+                remove_path(spark, _part_path(table_dir, old))
+            whole = (batch_id + 1 - size, batch_id)
+            merged[:] = [p for p in written if whole[0] <= p[0]]
+            if not write_complete(spark, _part_path(table_dir, whole)):
+                inside = [p for p in _parts(spark, table_dir) if whole[0] <= p[0]]
+                _merged_versions(spark, table_dir, inside).write.mode("overwrite").parquet(_part_path(table_dir, whole))
+            written.difference_update(merged)
+            written.add(whole)
 
     query = (
         read_landed_stream(spark, landing, "paiements", max_files_per_trigger)
@@ -130,83 +143,46 @@ def ingest_payments(
 
 
 # --------------------------------------------------------------------------------------------
-# Running monthly revenue
+# Running figures per month
 # --------------------------------------------------------------------------------------------
 
+
+def _keep_months_current(figures: DataFrame, result_dir: str, checkpoint_dir: str) -> None:
+    """Run a streaming aggregate by month over everything landed; each batch replaces the months it changed.
+
+    The aggregate's state lies in the checkpoint, so the result holds one folder per month however long the stream has run.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(result_dir)
+
+    _run(figures.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+
+
 def running_monthly_revenue(
     spark: SparkSession, landing: str, state_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the revenue stream over everything landed so far and return month, collected_revenue,
     successful_payments and paying_clients.
 
-    Exact repeats are removed by Spark's streaming de-duplication (keyed state in the
-    checkpoint, so each batch costs lookups for its own rows only). Each batch then writes
-    additive deltas per month; paying clients are counted through a store of (month, client)
-    pairs, of which a batch adds only the pairs not seen in earlier batches. The result is the
-    sum of the deltas, so late rows for an old month simply add to that month.
+    Two streams read the same files: one drops exact repeats and sums the payments, the other counts each client once
+    a month. Spark's keyed state remembers what was seen, so a batch costs lookups for its own rows only and
+    late rows for an old month update it.
     """
-    pairs_dir, deltas_dir = f"{state_dir}/pairs", f"{state_dir}/deltas"
-    pair_schema = StructType([StructField("client_id", StringType()), StructField("month", StringType()),
-                              StructField("batch", LongType())])
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.withColumn("month", F.date_format("date_paiement", "yyyy-MM"))
-        months = [r["month"] for r in fresh.select("month").distinct().collect()]
-        if not months:
-            return
-        known = [m for m in months if m is not None]
-        in_months = F.col("month").isin(known) if known else F.lit(False)
-        if None in months:
-            in_months = in_months | F.col("month").isNull()
-        pairs = fresh.where(F.col("client_id").isNotNull()).select("month", "client_id").distinct()
-        if path_exists(spark, pairs_dir):
-            earlier = spark.read.schema(pair_schema).parquet(pairs_dir).where(
-                in_months & (F.col("batch") < batch_id)
-            ).select(F.col("month").alias("_m"), F.col("client_id").alias("_c"))
-            pairs = pairs.join(
-                earlier, F.col("month").eqNullSafe(F.col("_m")) & (F.col("client_id") == F.col("_c")), "left_anti"
-            )
-        (
-            pairs.withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "batch").parquet(pairs_dir)
-        )
-        new_pairs = spark.read.schema(pair_schema).parquet(pairs_dir).where(in_months & (F.col("batch") == batch_id))
-        money = fresh.groupBy("month").agg(
-            F.sum("montant").cast("long").alias("collected_revenue"), F.count(F.lit(1)).alias("successful_payments")
-        )
-        clients = new_pairs.groupBy("month").agg(F.count(F.lit(1)).alias("paying_clients"))
-        money.join(clients, money["month"].eqNullSafe(clients["month"]), "left").select(
-            money["month"], "collected_revenue", "successful_payments",
-            F.coalesce("paying_clients", F.lit(0)).alias("paying_clients"),
-        ).write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}")
-
-    rows = (
-        read_landed_stream(spark, landing, "paiements", max_files_per_trigger)
-        .where(F.col("montant") > 0)
-        .select(*PAYMENT_COLUMNS)
-        .dropDuplicates()
-    )
-    query = (
-        rows.writeStream.foreachBatch(update)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    schema = "month string, collected_revenue bigint, successful_payments bigint, paying_clients bigint, batch int"
-    if not path_exists(spark, deltas_dir):
-        return spark.createDataFrame([], schema).drop("batch")
-    return spark.read.schema(schema).parquet(deltas_dir).groupBy("month").agg(
-        F.sum("collected_revenue").cast("long").alias("collected_revenue"),
-        F.sum("successful_payments").cast("long").alias("successful_payments"),
-        F.sum("paying_clients").cast("long").alias("paying_clients"),
-    )
-
-
-# --------------------------------------------------------------------------------------------
-# Running NPS
-# --------------------------------------------------------------------------------------------
+    paid = read_landed_stream(spark, landing, "paiements", max_files_per_trigger).where(F.col("montant") > 0)
+    month = F.date_format("date_paiement", "yyyy-MM").alias("month")
+    money = paid.select(*PAYMENT_COLUMNS).dropDuplicates().groupBy(month).agg(
+        F.sum("montant").cast("long").alias("collected_revenue"), F.count(F.lit(1)).alias("successful_payments"))
+    clients = paid.where(F.col("client_id").isNotNull()).select(month, "client_id").dropDuplicates().groupBy("month").agg(
+        F.count(F.lit(1)).alias("paying_clients"))
+    results = []
+    for name, figures in (("money", money), ("clients", clients)):
+        _keep_months_current(figures, f"{state_dir}/{name}", f"{checkpoint_dir}/{name}")
+        stored = f"{state_dir}/{name}"
+        results.append(spark.read.schema(figures.schema).parquet(stored) if path_exists(spark, stored) else spark.createDataFrame([], figures.schema))
+    money, clients = results
+    return money.join(clients, money["month"].eqNullSafe(clients["month"]), "left").select(
+        money["month"], "collected_revenue", "successful_payments", F.coalesce("paying_clients", F.lit(0)).alias("paying_clients"))
 
 
 def running_feedback_nps(
@@ -229,18 +205,8 @@ def running_feedback_nps(
         F.count_if(score <= 2).alias("detractors"),
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(
-            "nps_score", (F.col("promoters") - F.col("detractors")).cast("double") / F.col("feedbacks") * 100.0
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(result_dir)
-
-    query = (
-        counts.writeStream.outputMode("update").foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    nps = (F.col("promoters") - F.col("detractors")).cast("double") / F.col("feedbacks") * 100.0
+    _keep_months_current(counts.withColumn("nps_score", nps), result_dir, checkpoint_dir)
     schema = "feedbacks bigint, promoters bigint, detractors bigint, nps_score double, month string"
     return spark.read.schema(schema).parquet(result_dir).select("month", "feedbacks", "promoters", "detractors", "nps_score")
 

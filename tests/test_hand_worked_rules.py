@@ -102,12 +102,13 @@ def test_rejected_row_without_an_id_is_kept_whole(spark, tmp_path):
     assert (kept["id"], kept["abonnement_id"], kept["montant"]) == (None, "p7", 25000)
 
 
-def test_payment_stream_removes_what_its_snapshots_replace(spark, tmp_path):
+def test_payment_stream_merges_its_parts_and_removes_what_they_replace(spark, tmp_path):
     landing, table = str(tmp_path / "landing"), tmp_path / "table"
     for k in range(7):
         rows = _table(spark, "paiements", _payment("same", "p", "initial", k), _payment(f"own-{k}", "p", "initial", k))
         rows.coalesce(1).write.mode("append").parquet(landing)
     got = payments.ingest_payments(spark, landing, str(table), str(tmp_path / "cp"), str(tmp_path / "q"), 2, 1)
     assert got.count() == 8 and got.where("id LIKE 'own%'").agg({"montant": "sum"}).first()[0] == sum(range(7))
-    assert sorted(p.name for p in (table / "snapshots").iterdir()) == ["upto=000000000003", "upto=000000000005"]
-    assert sorted(p.name for p in (table / "log").iterdir()) == ["batch=4", "batch=5", "batch=6"]
+    left = sorted(tuple(int(n) for n in p.name.split("-")) for p in table.iterdir())
+    assert left == [(0, 3), (4, 4), (4, 5), (5, 5), (6, 6)]
+    assert payments._parts(spark, str(table)) == [(0, 3), (4, 5), (6, 6)]
