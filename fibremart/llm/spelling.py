@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fibremart.llm.tasks import stored
+from fibremart.session import stored
 
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 LEAST_LETTERS = 5

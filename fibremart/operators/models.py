@@ -1,39 +1,56 @@
 """Models trained and scored with Spark ML: renewal churn and comment sentiment.
 
-Point-in-time features come from ``cumulative_at``: events (payments, feedback, period starts)
-are summed per (subscriber, day) and a running total per subscriber is read at each query day,
+Point-in-time features come from ``sums_by_span``: events (payments, feedback, period starts)
+are summed per (subscriber, day) and a running total per subscriber is read at each day asked for,
 so a feature for a period only sees rows dated on or before that period's end, and the running
-window covers one row per subscriber and day rather than every raw event.
+window covers one row per subscriber and day or span rather than every raw event.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fibremart.functions.rules import nps_category
 from fibremart.operators.joins import broadcast_if_small
+from fibremart.session import stored
 
 
-def cumulative_at(events: DataFrame, queries: DataFrame, key: str, day: str, value_cols: Sequence[str]) -> DataFrame:
-    """For each distinct (key, day) of ``queries``: the sums of ``value_cols`` over events of that key
-    dated on or before the day (0 when there are none)."""
-    per_day = events.groupBy(key, day).agg(*[F.sum(c).alias(c) for c in value_cols]).withColumn("_q", F.lit(0))
-    asks = queries.select(key, day).distinct().select(
-        key, day, *[F.lit(None).cast("long").alias(c) for c in value_cols], F.lit(1).alias("_q")
-    )
-    w = Window.partitionBy(key).orderBy(day, "_q").rowsBetween(Window.unboundedPreceding, 0)
-    ran = per_day.unionByName(asks).select(
-        key, day, "_q", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(c) for c in value_cols]
-    )
-    return ran.where(F.col("_q") == 1).drop("_q")
+SPAN = ["client_id", "date_debut", "date_fin"]
+
+
+def sums_by_span(events: DataFrame, periods: DataFrame, asked: Mapping[str, tuple[Column, Sequence[str]]]) -> DataFrame:
+    """Each distinct span (client, start and end) of ``periods`` with sums of its client's ``events`` up to some of its days.
+
+    ``events`` has client_id, day and values. Each entry of ``asked`` names a day of the span and the values to sum up to and
+    including it, which are returned as a struct of that name, NULL where the day is. Days of all spans and events are
+    put in order together, so every client's history is sorted once.
+    """
+    values = [c for c in events.columns if c not in ("client_id", "day")]
+    per_day = events.groupBy("client_id", "day").agg(*[F.sum(c).alias(c) for c in values])
+    days = F.array(*[F.struct(F.lit(i).alias("_ask"), day.alias("day")) for i, (day, _) in enumerate(asked.values())])
+    asks = periods.select(*SPAN).distinct().select(*SPAN, F.inline(days))
+    order = Window.partitionBy("client_id").orderBy("day", F.col("_ask").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    ran = per_day.unionByName(asks, allowMissingColumns=True).select(
+        *SPAN, "day", "_ask", *[F.coalesce(F.sum(c).over(order), F.lit(0)).alias(c) for c in values])
+    return ran.where("_ask IS NOT NULL").groupBy(*SPAN).agg(*[
+        F.max(F.when((F.col("_ask") == i) & F.col("day").isNotNull(), F.struct(*wanted))).alias(name)
+        for i, (name, (_, wanted)) in enumerate(asked.items())])
+
+
+def with_sums(periods: DataFrame, sums: DataFrame) -> DataFrame:
+    """``periods`` with the columns that ``sums_by_span`` found for them. The join is keyed by client and days, so a client with
+    very many periods is spread over its days."""
+    found = sums.select(*[F.col(c).alias(f"_{c}") for c in SPAN], *[c for c in sums.columns if c not in SPAN])
+    same = (F.col("client_id") == F.col("_client_id")) & F.col("date_debut").eqNullSafe(F.col("_date_debut")) & F.col("date_fin").eqNullSafe(F.col("_date_fin"))
+    return periods.join(found, same, "left").drop(*[f"_{c}" for c in SPAN])
 
 
 # --------------------------------------------------------------------------------------------
@@ -46,86 +63,81 @@ CHURN_FEATURES = [
 ]
 
 
-def churn_labels(abonnements: DataFrame, before_days: int = 10, after_days: int = 30) -> DataFrame:
+BEFORE_DAYS = 10
+AFTER_DAYS = 30
+
+
+def _period_starts(abonnements: DataFrame) -> DataFrame:
+    return abonnements.where(F.col("date_debut").isNotNull()).select("client_id", F.col("date_debut").alias("day"), F.lit(1).cast("long").alias("starts"))
+
+
+def _around_end() -> dict[str, tuple[Column, Sequence[str]]]:
+    return {"_till": (F.date_add("date_fin", AFTER_DAYS), ["starts"]), "_earlier": (F.date_sub("date_fin", BEFORE_DAYS + 1), ["starts"])}
+
+
+def _churned() -> Column:
+    """Of the periods that start around the end of this one, none is another."""
+    own = F.col("date_debut").between(F.date_sub("date_fin", BEFORE_DAYS), F.date_add("date_fin", AFTER_DAYS))
+    around = F.coalesce("_till.starts", F.lit(0)) - F.coalesce("_earlier.starts", F.lit(0))
+    return (around - F.when(F.coalesce(own, F.lit(False)), 1).otherwise(0) == 0).alias("churned")
+
+
+def churn_labels(abonnements: DataFrame) -> DataFrame:
     """Per period: churned = no other period of the client starts from end - 10 to end + 30 days."""
-    periods = abonnements.where(F.col("date_fin").isNotNull()).select("id", "client_id", "date_debut", "date_fin")
-    starts = abonnements.where(F.col("date_debut").isNotNull()).select(
-        "client_id", F.col("date_debut").alias("day"), F.lit(1).cast("long").alias("n")
-    )
-    hi = periods.select("id", "client_id", F.date_add("date_fin", after_days).alias("day"))
-    lo = periods.select("id", "client_id", F.date_sub("date_fin", before_days + 1).alias("day"))
-    at_hi = cumulative_at(starts, hi, "client_id", "day", ["n"]).withColumnRenamed("n", "_hi")
-    at_lo = cumulative_at(starts, lo, "client_id", "day", ["n"]).withColumnRenamed("n", "_lo")
-    own = F.col("date_debut").between(F.date_sub("date_fin", before_days), F.date_add("date_fin", after_days))
-    joined = (
-        periods.withColumn("_dhi", F.date_add("date_fin", after_days))
-        .withColumn("_dlo", F.date_sub("date_fin", before_days + 1))
-        .join(at_hi.withColumnRenamed("day", "_dhi"), ["client_id", "_dhi"], "left")
-        .join(at_lo.withColumnRenamed("day", "_dlo"), ["client_id", "_dlo"], "left")
-    )
-    others = F.coalesce("_hi", F.lit(0)) - F.coalesce("_lo", F.lit(0)) - F.when(F.coalesce(own, F.lit(False)), 1).otherwise(0)
-    return joined.select("id", "client_id", "date_debut", "date_fin", (others == 0).alias("churned"))
+    periods = abonnements.where(F.col("date_fin").isNotNull()).select("id", *SPAN)
+    return with_sums(periods, sums_by_span(_period_starts(abonnements), periods, _around_end())).select("id", *SPAN, _churned())
+
+
+def _distinct_by_day(rows: DataFrame, day: str, *values: Column) -> DataFrame:
+    """client_id, day and ``values`` of the distinct rows, told apart by a digest that is much shorter than a row."""
+    digest = F.unhex(F.md5(F.to_json(F.struct(*rows.columns)))).alias("_row")
+    return rows.select("client_id", F.col(day).alias("day"), digest, *values).repartition("client_id", "day").distinct().drop("_row")
 
 
 def churn_features(
     abonnes: DataFrame, abonnements: DataFrame, paiements: DataFrame, feedback: DataFrame, forfaits: DataFrame,
-    labelled: DataFrame,
 ) -> DataFrame:
-    """Point-in-time features of each labelled period: feedback and period starts dated on or before
-    its end, payments dated on or before its start."""
+    """Every period that has an end, with its churn label and point-in-time features: feedback and period starts dated on or
+    before its end, payments dated on or before its start."""
     prices = broadcast_if_small(forfaits.select(F.col("id").alias("_plan"), "prix_mensuel"))
-    base = labelled.join(
-        abonnements.select(F.col("id").alias("_pid"), "forfait_id", "duree_renouvellement").dropDuplicates(["_pid"]),
-        F.col("id") == F.col("_pid"),
-    ).join(prices, F.col("forfait_id") == F.col("_plan"), "left")
-    ends = base.select("client_id", F.col("date_fin").alias("day"))
-    starts_q = base.select("client_id", F.col("date_debut").alias("day"))
-
-    starts = abonnements.where(F.col("date_debut").isNotNull()).select(
-        "client_id", F.col("date_debut").alias("day"), F.lit(1).cast("long").alias("prior_periods")
-    )
-    pays = paiements.dropDuplicates().select(
-        "client_id", F.col("date_paiement").alias("day"),
+    periods = abonnements.where("id IS NOT NULL AND date_fin IS NOT NULL").select("id", *SPAN, "forfait_id", "duree_renouvellement")
+    pays = _distinct_by_day(
+        paiements, "date_paiement",
         F.when(F.coalesce(F.col("montant") > 0, F.lit(False)), 0).otherwise(1).cast("long").alias("failed_payments"),
         F.when(F.col("montant") > 0, F.col("montant")).otherwise(0).cast("long").alias("paid_amount"),
         F.lit(1).cast("long").alias("payments"),
     )
-    fb = feedback.dropDuplicates().select(
-        "client_id", F.col("date_soumission").alias("day"), F.lit(1).cast("long").alias("feedbacks"),
+    fb = _distinct_by_day(
+        feedback, "date_soumission", F.lit(1).cast("long").alias("feedbacks"),
         F.coalesce(F.col("satisfaction_produit"), F.lit(3)).cast("long").alias("_ps"),
         F.coalesce(F.col("note_techniciens"), F.lit(3)).cast("long").alias("_ts"),
         F.when(F.col("note_techniciens") <= 2, 1).otherwise(0).cast("long").alias("low_ratings"),
     )
-    prior = cumulative_at(starts, starts_q, "client_id", "day", ["prior_periods"]).withColumnRenamed("day", "date_debut")
+    events = _period_starts(abonnements)
+    for more in (pays, fb):
+        daily = more.groupBy("client_id", "day").agg(*[F.sum(c).alias(c) for c in more.columns[2:]])
+        events = events.unionByName(daily, allowMissingColumns=True)
     # Payments are read up to the period's start: a renewal is billed days before the next period
     # starts, so payments near the end would reveal the outcome being predicted.
-    pay_at = cumulative_at(pays, starts_q, "client_id", "day", ["failed_payments", "paid_amount", "payments"])
-    fb_at = cumulative_at(fb, ends, "client_id", "day", ["feedbacks", "_ps", "_ts", "low_ratings"])
+    sums = sums_by_span(events, periods, _around_end() | {
+        "_start": (F.col("date_debut"), ["starts", "failed_payments", "paid_amount", "payments"]),
+        "_end": (F.col("date_fin"), ["feedbacks", "_ps", "_ts", "low_ratings"])})
     signup = abonnes.groupBy(F.col("id").alias("client_id")).agg(F.min(F.to_date("created_at")).alias("_signup"))
-    # The sign-up date rides on the per-(client, end day) totals, so every join below is keyed by
-    # (client, day) and a client with very many periods is spread over its days.
-    fb_at = fb_at.join(signup, "client_id", "left")
-    rows = (
-        base.join(prior, ["client_id", "date_debut"], "left")
-        .join(pay_at.withColumnRenamed("day", "date_debut"), ["client_id", "date_debut"], "left")
-        .join(fb_at.withColumnRenamed("day", "date_fin"), ["client_id", "date_fin"], "left")
-    )
-    feedbacks = F.coalesce("feedbacks", F.lit(0))
+    rows = with_sums(periods, sums.join(signup, "client_id", "left")).join(prices, F.col("forfait_id") == F.col("_plan"), "left")
+    feedbacks = F.coalesce("_end.feedbacks", F.lit(0))
     return rows.select(
-        "id", "client_id", "date_fin", "churned",
+        "id", "date_fin", _churned(),
         F.coalesce("duree_renouvellement", F.lit(0)).cast("double").alias("months"),
         F.coalesce("prix_mensuel", F.lit(0)).cast("double").alias("price"),
-        F.coalesce("prior_periods", F.lit(0)).cast("double").alias("prior_periods"),
+        F.coalesce("_start.starts", F.lit(0)).cast("double").alias("prior_periods"),
         F.coalesce(F.datediff("date_fin", "_signup"), F.lit(0)).cast("double").alias("tenure_days"),
         (F.datediff("date_fin", "date_debut") - F.coalesce("duree_renouvellement", F.lit(0)) * 30).cast("double")
         .alias("length_gap"),
-        F.coalesce("failed_payments", F.lit(0)).cast("double").alias("failed_payments"),
-        F.coalesce("paid_amount", F.lit(0)).cast("double").alias("paid_amount"),
-        F.coalesce("payments", F.lit(0)).cast("double").alias("payments"),
+        *[F.coalesce(f"_start.{c}", F.lit(0)).cast("double").alias(c) for c in ("failed_payments", "paid_amount", "payments")],
         feedbacks.cast("double").alias("feedbacks"),
-        F.when(feedbacks > 0, F.col("_ps") / feedbacks).otherwise(F.lit(3.0)).alias("avg_product"),
-        F.when(feedbacks > 0, F.col("_ts") / feedbacks).otherwise(F.lit(3.0)).alias("avg_technician"),
-        F.coalesce("low_ratings", F.lit(0)).cast("double").alias("low_ratings"),
+        F.when(feedbacks > 0, F.col("_end._ps") / feedbacks).otherwise(F.lit(3.0)).alias("avg_product"),
+        F.when(feedbacks > 0, F.col("_end._ts") / feedbacks).otherwise(F.lit(3.0)).alias("avg_technician"),
+        F.coalesce("_end.low_ratings", F.lit(0)).cast("double").alias("low_ratings"),
     )
 
 
@@ -135,8 +147,9 @@ def churn_propensity_model(
 ) -> DataFrame:
     """Train on periods ending before ``train_before``, save the model to ``model_dir``, reload it and
     score periods ending from ``train_before`` to ``as_of`` - 30 days with a churn probability."""
-    labelled = churn_labels(abonnements)
-    features = churn_features(abonnes, abonnements, paiements, feedback, forfaits, labelled)
+    # Training reads its rows dozens of times, and each reading would work the features out anew. A fixed order of rows
+    # keeps a rerun's model the same.
+    features = stored(churn_features(abonnes, abonnements, paiements, feedback, forfaits).sortWithinPartitions("id"), "churn_features")
     train = features.where(F.col("date_fin") < F.lit(train_before)).withColumn("label", F.col("churned").cast("double"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features"),

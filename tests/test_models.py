@@ -24,6 +24,11 @@ def test_churn_model_auc_and_rerun(spark, sf_medium, tmp_path):
     assert a == b
 
 
+def test_churn_features_are_worked_out_once(spark, sf_medium, tmp_path):
+    scored = jobs.churn_propensity_model(spark, sf_medium, model_dir=str(tmp_path / "m"))
+    assert scored.inputFiles() and not any(table in file for file in scored.inputFiles() for table in ("paiements", "abonnements"))
+
+
 def test_churn_labels_by_hand(spark):
     # Made-up periods: c1 renews back to back, c2 returns 20 days after its end, c3 returns too late.
     rows = [
