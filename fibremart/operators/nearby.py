@@ -122,14 +122,15 @@ def similar_subscribers(abonnes: DataFrame, max_edits: int = 2, max_metres: int
     names = around.select("cube", "name").distinct()
     moved = [part for dropped in range(max_edits + 1) for shift in range(-max_edits, max_edits + 1)
              if abs(shift) + abs(dropped - shift) <= max_edits for part in _name_parts(max_edits, dropped, shift)]
+    # Sizes guessed from the files leave out that rows multiply here, so joins are told to sort and merge: none is broadcast.
     whole = names.select("cube", F.col("name").alias("_a"), F.explode(F.array_distinct(F.array(*_name_parts(max_edits)))).alias("part"))
     sought = names.select("cube", F.col("name").alias("_b"), F.explode(F.array_distinct(F.array(*moved))).alias("part"))
-    alike = whole.join(sought, ["cube", "part"]).withColumn("name_distance", F.levenshtein("_a", "_b", max_edits)).where("name_distance >= 0")
+    alike = whole.join(sought.hint("merge"), ["cube", "part"]).withColumn("name_distance", F.levenshtein("_a", "_b", max_edits)).where("name_distance >= 0")
     alike = alike.select("cube", F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b"), "name_distance").distinct()
     both_ways = F.array_distinct(F.array(F.struct("_a", "_b"), F.struct(F.col("_b").alias("_a"), F.col("_a").alias("_b"))))
     alike = alike.select("cube", "name_distance", F.inline(both_ways))
 
     metres = great_circle_m(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude"))
-    pairs = alike.join(own, ["cube", "_a"]).join(around.withColumnRenamed("name", "_b"), ["cube", "_b"])
+    pairs = alike.join(own.hint("merge"), ["cube", "_a"]).join(around.withColumnRenamed("name", "_b").hint("merge"), ["cube", "_b"])
     return pairs.where(F.col("client_id") < F.col("id")).withColumn("_m", metres).where(F.col("_m") <= max_metres).select(
         "client_id", F.col("id").alias("other_id"), "name_distance", F.round("_m").cast("int").alias("distance_m"))

@@ -138,6 +138,11 @@ def test_similar_subscribers_equal_brute_force(spark):
     assert got == expected
 
 
+def test_no_table_of_subscribers_is_sent_to_every_machine(spark, sf_medium):
+    found = nearby.similar_subscribers(read_source(spark, sf_medium, "abonnes"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_names_are_compared_without_case_accents_and_surrounding_space(spark):
     people = [("a", " ADJOVI ", "Élodie", 6.4, 2.5), ("b", "adjovi", "Élodie\t", 6.4, 2.5), ("c", "adjovi", "elodie", 0.0, 0.0),
               ("d", None, "elodie", 6.4, 2.5), ("e", "Adjovi", "Benoît", 6.4, 2.5)]
