@@ -177,3 +177,11 @@ def test_missed_visits_alert_once_however_the_stream_is_cut(spark, tmp_path):
             counts.append(len(alerts))
         assert sorted(map(tuple, alerts)) == sorted((v, f"request {v}", p, p + timedelta(1)) for v, p in expected.items())
         assert name == "whole" or 0 < counts[2] < len(expected)
+
+
+def test_visits_are_followed_as_a_table_not_one_by_one(spark):
+    events = spark.createDataFrame([("v", "r", "planned", date(2025, 3, 1)), (None, None, "day", date(2025, 3, 2))], visit_stream.EVENTS)
+    first = visit_stream.follow_visits(spark.createDataFrame([], visit_stream.FOLLOWED), events, date(2025, 3, 2))
+    assert "Python" not in (plan := first._jdf.queryExecution().executedPlan().toString()) and "Pandas" not in plan
+    assert [r["installation_id"] for r in first.where("due").collect()] == ["v"]
+    assert visit_stream.follow_visits(first, events.limit(0), date(2025, 3, 3)).where("due").count() == 0
