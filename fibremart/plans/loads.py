@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -115,13 +115,14 @@ def load_sources(spark: SparkSession, tables: Mapping[str, DataFrame], store_dir
     store already holds counts as a repeat; one with a stored key but other values is quarantined as
     'existing_key'. The quarantine keeps each row whole, as JSON in source_row. Returns table_name, rows_loaded, rows_rejected.
 
-    Each landed table is scanned once: its distinct rows, with their number of stored copies
-    and their conformance result, are written to a staging folder that the rest of the load
+    Each landed table is scanned and shuffled once: its distinct rows, with their number of stored copies,
+    their conformance result and the number of distinct rows of their key, are written to a staging folder that the rest of the load
     reads. The staging folder is removed once the load is published.
     """
     load_id = input_digest(tables)
     report_path = f"{store_dir}/reports/load_id={load_id}"
-    if load_id in committed_loads(spark, store_dir):
+    published = committed_loads(spark, store_dir)
+    if load_id in published:
         return spark.read.parquet(report_path)
 
     staging_root = f"{store_dir}/staging/load_id={load_id}"
@@ -130,25 +131,29 @@ def load_sources(spark: SparkSession, tables: Mapping[str, DataFrame], store_dir
         keys = LOAD_KEYS[table]
         columns = [f.name for f in SCHEMAS[table].fields]
         staging = f"{staging_root}/{table}"
-        with_defaults(tables[table], table).withColumn("_reason", rejection_reason(table)).groupBy(*columns, "_reason").agg(
+        # Rows are dealt out by key once: that brings copies together, and the distinct rows of a key.
+        versions = F.count(F.when(F.col("_reason").isNull(), 1)).over(Window.partitionBy(*keys))
+        with_defaults(tables[table], table).withColumn("_reason", rejection_reason(table)).repartition(*keys).groupBy(*columns, "_reason").agg(
             F.count(F.lit(1)).alias("_copies")
-        ).write.mode("overwrite").parquet(staging)
+        ).withColumn("_versions", versions).write.mode("overwrite").parquet(staging)
         staged = spark.read.parquet(staging)
 
-        distinct = staged.where(F.col("_reason").isNull()).select(*columns)
-        clashing = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
-        stored = read_store_table(spark, store_dir, table).select(*columns)
-        existing = stored.select(*keys).distinct()
-        single = distinct.join(clashing, keys, "left_anti")
-        fresh = single.join(existing, keys, "left_anti")
-        given = [c for c in columns if c in tables[table].columns]
-        changed = with_defaults(single.join(existing, keys, "left_semi").select(*given).subtract(stored.select(*given)), table).select(*columns)
+        conformed = staged.where(F.col("_reason").isNull())
+        clashing = conformed.where(F.col("_versions") > 1).select(*columns)
+        fresh = single = conformed.where(F.col("_versions") == 1).select(*columns)
+        changed = single.limit(0)
+        if published:
+            stored = read_store_table(spark, store_dir, table).select(*columns)
+            existing = stored.select(*keys).distinct()
+            fresh = single.join(existing, keys, "left_anti")
+            given = [c for c in columns if c in tables[table].columns]
+            changed = with_defaults(single.join(existing, keys, "left_semi").select(*given).subtract(stored.select(*given)), table).select(*columns)
         row_id = F.col(key_column(table)).cast("string").alias("row_id")
         rejected = staged.where(F.col("_reason").isNotNull()).select(
             F.lit(table).alias("table_name"), row_id, F.col("_reason").alias("reason"), whole_row(table),
             F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"),
         ).drop("_copy")
-        conflicts = distinct.join(clashing, keys, "left_semi").withColumn("reason", F.lit("duplicate_key")).unionByName(
+        conflicts = clashing.withColumn("reason", F.lit("duplicate_key")).unionByName(
             changed.withColumn("reason", F.lit("existing_key"))
         ).select(F.lit(table).alias("table_name"), row_id, "reason", whole_row(table))
         rows_path = f"{store_dir}/tables/{table}/load_id={load_id}"

@@ -93,3 +93,12 @@ def test_reading_one_month_back_returns_its_rows(spark, sf_small, tmp_path):
     assert back.count() == counts[("fact_payments", "2025-06")]
     assert back.exceptAll(pay.where(F.col("payment_ym") == "2025-06")).count() == 0
     assert sum(v for (t, _), v in counts.items() if t == "fact_payments") == pay.count()
+
+
+def test_first_load_deals_each_table_out_once(spark, sf_small, tmp_path):
+    spark.sparkContext.setJobGroup("first load", "a load into an empty store")
+    jobs.load_sources(spark, sf_small, str(tmp_path / "store"))
+    spark.sparkContext.setJobGroup("other", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("first load") for s in tracker.getJobInfo(job).stageIds}
+    assert len(stages) < 250
