@@ -19,13 +19,15 @@ from fibremart.session import cut_lineage
 
 AXES = ("x", "y", "z")
 
-# Sides of the nested cubes: the smallest in metres, and how many levels lie above it, each eight times as wide.
+# Sides of the nested cubes: the smallest in metres, and how many levels there are, each twice as wide as the one below.
+# Wider steps would open many more cubes for each client than can hold a neighbour.
 SMALLEST_CUBE_M = 32
-CUBE_LEVELS = 6
+CUBE_LEVELS = 18
 
 
-def _parent(cube: str) -> Column:
-    return F.struct(*(F.shiftright(f"{cube}.{a}", 3).alias(a) for a in AXES))
+def _around(cube: str, steps: int = 1) -> Column:
+    """The cube that lies ``steps`` levels above ``cube`` and holds it."""
+    return F.struct(*(F.shiftright(f"{cube}.{a}", steps).alias(a) for a in AXES))
 
 
 def _narrow_down(frontier: DataFrame, cubes: DataFrame, side: int, wanted: int) -> DataFrame:
@@ -57,14 +59,14 @@ def nearest_subscribers(asking: DataFrame, connected: DataFrame, k: int) -> Data
     members = cut_lineage(
         connected.withColumn("_n", F.row_number().over(same_place)).where(F.col("_n") <= k + 1).select("*", *in_space())
         .select(F.col("client_id").alias("neighbour_id"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), smallest.alias("parent")))
-    levels = [members.groupBy(F.col("parent").alias("cube")).agg(F.count(F.lit(1)).alias("members"))]
-    for _ in range(CUBE_LEVELS - 1):
-        levels.append(levels[-1].groupBy(_parent("cube").alias("cube")).agg(F.sum("members").alias("members")))
+    smallest_cubes = cut_lineage(members.groupBy(F.col("parent").alias("cube")).agg(F.count(F.lit(1)).alias("members")))
     eighths = F.array(*(F.struct(*(F.lit(i).alias(a) for i, a in zip(corner, AXES))) for corner in product((-1, 0), repeat=3)))
     frontier = asking.select("client_id", "latitude", "longitude", *in_space(), F.explode(eighths).alias("parent"))
     for level in reversed(range(CUBE_LEVELS)):
-        cubes = levels[level].withColumn("parent", _parent("cube"))
-        frontier = _narrow_down(frontier, cubes, SMALLEST_CUBE_M * 8**level, k + 1)
+        cubes = smallest_cubes.groupBy(_around("cube", level).alias("cube")).agg(F.sum("members").alias("members"))
+        frontier = _narrow_down(frontier, cubes.withColumn("parent", _around("cube")), SMALLEST_CUBE_M * 2**level, k + 1)
+        if level % 3 == 0:  # planning time grows much faster than the number of levels in one plan
+            frontier = cut_lineage(frontier)
     metres = F.round(great_circle_m(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))).cast("int")
     found = frontier.join(members, "parent").where(F.col("neighbour_id") != F.col("client_id")).withColumn("distance_m", metres)
     rank = F.row_number().over(Window.partitionBy("client_id").orderBy("distance_m", "neighbour_id"))

@@ -185,3 +185,19 @@ def test_visits_are_followed_as_a_table_not_one_by_one(spark):
     assert "Python" not in (plan := first._jdf.queryExecution().executedPlan().toString()) and "Pandas" not in plan
     assert [r["installation_id"] for r in first.where("due").collect()] == ["v"]
     assert visit_stream.follow_visits(first, events.limit(0), date(2025, 3, 3)).where("due").count() == 0
+
+
+def test_a_search_opens_few_cubes_in_a_dense_town(spark, monkeypatch):
+    """However many subscribers live around a client, each step compares it with few cubes."""
+    opened, narrow_down = [], nearby._narrow_down
+
+    def counted(frontier, cubes, *rest):
+        opened.append(frontier.join(cubes, "parent").count())
+        return narrow_down(frontier, cubes, *rest)
+
+    monkeypatch.setattr(nearby, "_narrow_down", counted)
+    columns = "client_id string, latitude double, longitude double"
+    town = spark.createDataFrame([(f"{i}-{j}", 6.3 + i * 0.0003, 2.4 + j * 0.0003) for i in range(80) for j in range(80)], columns)
+    found = nearby.nearest_subscribers(town.where("client_id = '40-40'"), town, 3).collect()
+    assert len(found) == 3 and max(r["distance_m"] for r in found) == 33
+    assert max(opened) < 250
