@@ -19,9 +19,9 @@ from fibremart.functions.rules import geographic_zone, pct, simplified_payment_t
 from fibremart.operators.joins import broadcast_if_small
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows counted once."""
-    return df.dropDuplicates()
+def distinct_rows(df: DataFrame, distinct: bool = False) -> DataFrame:
+    """Exact repeated rows counted once; ``distinct`` tells that ``df`` has none, which spares a shuffle of all rows."""
+    return df if distinct else df.dropDuplicates()
 
 
 def _plan_prices(forfaits: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def _plan_prices(forfaits: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 
 
-def fact_monthly_revenue(paiements: DataFrame, abonnements: DataFrame, forfaits: DataFrame, as_of: date) -> DataFrame:
+def fact_monthly_revenue(paiements: DataFrame, abonnements: DataFrame, forfaits: DataFrame, as_of: date, distinct: bool = False) -> DataFrame:
     """Monthly collected revenue against revenue expected from periods starting that month.
 
     Collected side: distinct successful payments per payment month. Expected side: plan price
@@ -41,7 +41,7 @@ def fact_monthly_revenue(paiements: DataFrame, abonnements: DataFrame, forfaits:
     non-NULL month keys without merging the keys, so a month with periods but no successful
     payment has NULL payment_year/month/ym. MRR is cash received that month.
     """
-    paid = distinct_rows(paiements).where(F.col("montant") > 0).select(
+    paid = distinct_rows(paiements, distinct).where(F.col("montant") > 0).select(
         *calendar_parts("date_paiement", "payment", as_of)[:2],
         calendar_parts("date_paiement", "payment", as_of)[3],
         "client_id", "abonnement_id", "montant",
@@ -76,14 +76,14 @@ def fact_monthly_revenue(paiements: DataFrame, abonnements: DataFrame, forfaits:
     )
 
 
-def fact_customer_ltv(paiements: DataFrame, as_of: date) -> DataFrame:
+def fact_customer_ltv(paiements: DataFrame, as_of: date, distinct: bool = False) -> DataFrame:
     """Per-client lifetime value over distinct successful payments, with recency status and value segment.
 
     ``engagement_months`` counts whole months (a month counts once its day is reached).
     Status: last payment on or after as_of minus one month 'Active', minus three months
     'At Risk', else 'Churned'.
     """
-    paid = distinct_rows(paiements).where(F.col("montant") > 0)
+    paid = distinct_rows(paiements, distinct).where(F.col("montant") > 0)
     # Per (client, period) first, so a client with very many payments is pre-aggregated on every task.
     per_period = paid.groupBy("client_id", "abonnement_id").agg(
         F.min("date_paiement").alias("first"), F.max("date_paiement").alias("last"),
@@ -111,7 +111,7 @@ def fact_customer_ltv(paiements: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def fact_payment_success_rate(paiements: DataFrame, as_of: date) -> DataFrame:
+def fact_payment_success_rate(paiements: DataFrame, as_of: date, distinct: bool = False) -> DataFrame:
     """Payment success by count and by amount per payment month and simplified payment type.
 
     Over distinct payment rows; a payment succeeds when its amount is positive (NULL fails). Where a group has no
@@ -120,7 +120,7 @@ def fact_payment_success_rate(paiements: DataFrame, as_of: date) -> DataFrame:
     """
     amount = F.col("montant")
     ok = amount > 0
-    rows = distinct_rows(paiements).select(
+    rows = distinct_rows(paiements, distinct).select(
         *calendar_parts("date_paiement", "payment", as_of)[:2],
         calendar_parts("date_paiement", "payment", as_of)[3],
         simplified_payment_type("type_paiement").alias("simplified_payment_type"),
@@ -187,7 +187,7 @@ def fact_customer_acquisition(abonnes: DataFrame, agents: DataFrame, abonnements
 
 def fact_customer_lifecycle(
     abonnes: DataFrame, agents: DataFrame, abonnements: DataFrame, paiements: DataFrame, feedback: DataFrame,
-    as_of: date,
+    as_of: date, distinct: bool = False,
 ) -> DataFrame:
     """One profile per subscriber, including those who never subscribed.
 
@@ -196,11 +196,11 @@ def fact_customer_lifecycle(
     the fan-out of a payments-beside-feedback join, so ``total_revenue`` overstates cash for
     clients who rated more than once. Use ``fact_customer_ltv`` for cash received.
     """
-    paid = distinct_rows(paiements).select("abonnement_id", "montant").where(F.col("abonnement_id").isNotNull())
+    paid = distinct_rows(paiements, distinct).select("abonnement_id", "montant").where(F.col("abonnement_id").isNotNull())
     per_period_revenue = paid.groupBy("abonnement_id").agg(F.sum("montant").alias("_rev"))
     # One pipeline over the periods: per (client, period) dates, the period's revenue joined on
-    # its id, then per-client figures, so the periods are scanned and shuffled once.
-    per_period = abonnements.groupBy("client_id", "id").agg(
+    # its id, then per-client figures, so the periods are scanned and shuffled once: dealt out by id, they serve the join too.
+    per_period = abonnements.select("client_id", "id", "date_debut", "date_fin").repartition("id").groupBy("client_id", "id").agg(
         F.min("date_debut").alias("_first"), F.max("date_fin").alias("_last")
     ).join(per_period_revenue, F.col("id") == F.col("abonnement_id"), "left")
     per_client_periods = per_period.groupBy("client_id").agg(

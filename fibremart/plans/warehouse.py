@@ -25,20 +25,30 @@ from pyspark.sql.types import StructType
 
 from fibremart.operators import dimensions as dims
 from fibremart.operators import facts, marts
-from fibremart.session import cut_lineage, input_digest, list_children, write_complete
+from fibremart.session import cut_lineage, input_digest, list_children, stored, write_complete
 from fibremart.sources.tables import RAW_MODELS, raw_copy
 
 ModelFn = Callable[[Mapping[str, DataFrame]], DataFrame]
 
+#: Name under which builders find the payments without repeated rows, so that they are sorted out once and not by each mart.
+DISTINCT_PAYMENTS = "distinct_payments"
+
 
 def warehouse_models(spark: SparkSession, as_of: date) -> list[tuple[str, str, ModelFn]]:
-    """The 31 models as (name, layer, builder) in build order; builders read the raw layer."""
+    """The 31 models as (name, layer, builder) in build order; builders read the raw layer.
+
+    Marts that count repeated payments once read them from ``DISTINCT_PAYMENTS`` where the caller has stored them there.
+    """
     models: list[tuple[str, str, ModelFn]] = [
         (name, "raw", (lambda t, src=src: raw_copy(t[src], src))) for name, src in RAW_MODELS.items()
     ]
     r = {  # raw model name of each source table
         src: name for name, src in RAW_MODELS.items()
     }
+
+    def paid(t: Mapping[str, DataFrame]) -> DataFrame:
+        return t[DISTINCT_PAYMENTS if DISTINCT_PAYMENTS in t else r["paiements"]]
+
     models += [
         ("dim_dates", "staging", lambda t: dims.dim_dates(spark, as_of)),
         ("dim_agents", "staging", lambda t: dims.dim_agents(t[r["agents"]], as_of)),
@@ -53,14 +63,14 @@ def warehouse_models(spark: SparkSession, as_of: date) -> list[tuple[str, str, M
         ("fact_payments", "staging", lambda t: facts.fact_payments(t[r["paiements"]], as_of)),
         ("fact_feedback", "staging", lambda t: facts.fact_feedback(t[r["feedback"]], as_of)),
         ("fact_monthly_revenue", "marts",
-         lambda t: marts.fact_monthly_revenue(t[r["paiements"]], t[r["abonnements"]], t[r["forfaits"]], as_of)),
-        ("fact_customer_ltv", "marts", lambda t: marts.fact_customer_ltv(t[r["paiements"]], as_of)),
-        ("fact_payment_success_rate", "marts", lambda t: marts.fact_payment_success_rate(t[r["paiements"]], as_of)),
+         lambda t: marts.fact_monthly_revenue(paid(t), t[r["abonnements"]], t[r["forfaits"]], as_of, DISTINCT_PAYMENTS in t)),
+        ("fact_customer_ltv", "marts", lambda t: marts.fact_customer_ltv(paid(t), as_of, DISTINCT_PAYMENTS in t)),
+        ("fact_payment_success_rate", "marts", lambda t: marts.fact_payment_success_rate(paid(t), as_of, DISTINCT_PAYMENTS in t)),
         ("fact_customer_acquisition", "marts",
          lambda t: marts.fact_customer_acquisition(t[r["abonnes"]], t[r["agents"]], t[r["abonnements"]], t[r["paiements"]])),
         ("fact_customer_lifecycle", "marts",
          lambda t: marts.fact_customer_lifecycle(t[r["abonnes"]], t[r["agents"]], t[r["abonnements"]],
-                                                 t[r["paiements"]], t[r["feedback"]], as_of)),
+                                                 paid(t), t[r["feedback"]], as_of, DISTINCT_PAYMENTS in t)),
         ("fact_installation_efficiency", "marts", lambda t: marts.fact_installation_efficiency(t[r["installations"]], as_of)),
         ("fact_technician_performance", "marts",
          lambda t: marts.fact_technician_performance(t[r["techniciens"]], t[r["installations"]],
@@ -72,6 +82,11 @@ def warehouse_models(spark: SparkSession, as_of: date) -> list[tuple[str, str, M
     return models
 
 
+def _distinct_payments(paiements: DataFrame) -> DataFrame:
+    """Payments without repeated rows, stored for the marts, none of which reads the payment's own id."""
+    return stored(marts.distinct_rows(paiements).drop("id"), "distinct-payments", compression="zstd")
+
+
 def materialize_warehouse(
     spark: SparkSession, sources: Mapping[str, DataFrame], warehouse_dir: str, as_of: date
 ) -> DataFrame:
@@ -191,10 +206,15 @@ def incremental_append(spark: SparkSession, target_path: str, source: DataFrame,
     return spark.read.schema(source.schema).parquet(target_path)
 
 
+def _row_digests(df: DataFrame) -> list[Column]:
+    """Two hashes over all values of a row, which together tell different rows apart; NULL equals NULL."""
+    values = [F.col(c) for c in df.columns] + [F.col(c).isNull() for c in df.columns]
+    return [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
+
+
 def _month_digests(fact: DataFrame, column: str) -> dict[str | None, tuple[int, str]]:
     """Row count and digest of each month of ``fact``; the digest depends on every value and on how often a row occurs."""
-    values = [F.col(c) for c in fact.columns] + [F.col(c).isNull() for c in fact.columns]
-    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")).cast("string") for seed in (1, 2)]
+    sums = [F.sum(digest.cast("decimal(20,0)")).cast("string") for digest in _row_digests(fact)]
     months = fact.groupBy(column).agg(F.count(F.lit(1)), F.concat_ws(":", *sums))
     return {month: (rows, digest) for month, rows, digest in months.collect()}
 
@@ -279,6 +299,7 @@ def refresh_marts(
     one stores all marts. Returns model, rows_before, rows_after, and rows_removed and rows_added, in which a changed row counts once each.
     """
     raw = {name: build(sources) for name, layer, build in warehouse_models(spark, as_of) if layer == "raw"}
+    raw[DISTINCT_PAYMENTS] = _distinct_payments(raw["raw_payments"])
     report = []
     for name, layer, build in warehouse_models(spark, as_of):
         if layer != "marts":
@@ -286,12 +307,17 @@ def refresh_marts(
         mart, folder = cut_lineage(_in_parts(build(raw), name, groups)), f"{marts_dir}/{name}"
         before = read_months(spark, folder, mart.schema, _PART)
         parts = refresh_months(spark, mart, folder, _PART).collect()
-        changed = [r["ym"] for r in parts if r["rewritten"]]
-        touched = F.coalesce(F.col(_PART).isin([p for p in changed if p is not None]), F.lit(None in changed))
-        sides = before.where(touched).withColumn("_more", F.lit(-1)).unionByName(mart.where(touched).withColumn("_more", F.lit(1)))
-        more = sides.groupBy(*mart.columns).agg(F.sum("_more").alias("_more")).agg(
-            F.sum(F.greatest(-F.col("_more"), F.lit(0))), F.sum(F.greatest("_more", F.lit(0)))).first()
-        report.append((name, sum(r["rows_before"] for r in parts), sum(r["rows_after"] for r in parts), more[0] or 0, more[1] or 0))
+        removed = sum(r["rows_before"] for r in parts if not r["rows_after"])
+        added = sum(r["rows_after"] for r in parts if not r["rows_before"])
+        changed = [r["ym"] for r in parts if r["rewritten"] and r["rows_before"] and r["rows_after"]]
+        if changed:  # only parts that exist on both sides need their rows compared, by digests instead of whole rows
+            touched = F.coalesce(F.col(_PART).isin([p for p in changed if p is not None]), F.lit(None in changed))
+            old, new = (side.where(touched).select(*(d.alias(f"_d{i}") for i, d in enumerate(_row_digests(mart))), F.lit(more).alias("_more"))
+                        for side, more in ((before, -1), (mart, 1)))
+            more = old.unionByName(new).groupBy("_d0", "_d1").agg(F.sum("_more").alias("_more")).agg(
+                F.sum(F.greatest(-F.col("_more"), F.lit(0))), F.sum(F.greatest("_more", F.lit(0)))).first()
+            removed, added = removed + more[0], added + more[1]
+        report.append((name, sum(r["rows_before"] for r in parts), sum(r["rows_after"] for r in parts), removed, added))
     return spark.createDataFrame(report, "model string, rows_before bigint, rows_after bigint, rows_removed bigint, rows_added bigint")
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
+from fibremart.operators import marts
 from fibremart.plans import warehouse
 from fibremart.sources.tables import Sources
 from tests.compare import normalise
@@ -67,3 +69,17 @@ def test_refreshed_marts_equal_a_full_build_and_keep_unchanged_months(spark, sf_
     third = warehouse.refresh_marts(spark, sources, folder, day)
     assert third.where("rows_removed + rows_added > 0").count() == 0
     assert {p for p in tmp_path.rglob("*.parquet") if "/months/" in str(p)} == files | new
+
+
+@pytest.mark.parametrize("build", [warehouse.refresh_marts])
+def test_repeated_payments_are_sorted_out_once_for_all_marts(spark, sf_small, tmp_path, monkeypatch, build):
+    shuffled, distinct_rows = [], marts.distinct_rows
+
+    def counted(df, *distinct):
+        if "montant" in df.columns and not any(distinct):
+            shuffled.append(df)
+        return distinct_rows(df, *distinct)
+
+    monkeypatch.setattr(marts, "distinct_rows", counted)
+    build(spark, Sources(spark, sf_small).all(), str(tmp_path / "tables"), date(2025, 12, 31))
+    assert len(shuffled) == 1
