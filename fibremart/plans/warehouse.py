@@ -105,6 +105,8 @@ def materialize_warehouse(
         path = f"{run_dir}/{layer}/{name}"
         if not write_complete(spark, path):
             inputs = dict(sources) if layer == "raw" else written
+            if layer == "marts" and DISTINCT_PAYMENTS not in written:
+                written[DISTINCT_PAYMENTS] = _distinct_payments(written["raw_payments"])
             build(inputs).write.mode("overwrite").parquet(path)
         written[name] = spark.read.parquet(path)
         counts.append((name, layer, written[name].count()))

@@ -71,7 +71,7 @@ def test_refreshed_marts_equal_a_full_build_and_keep_unchanged_months(spark, sf_
     assert {p for p in tmp_path.rglob("*.parquet") if "/months/" in str(p)} == files | new
 
 
-@pytest.mark.parametrize("build", [warehouse.refresh_marts])
+@pytest.mark.parametrize("build", [warehouse.refresh_marts, warehouse.materialize_warehouse])
 def test_repeated_payments_are_sorted_out_once_for_all_marts(spark, sf_small, tmp_path, monkeypatch, build):
     shuffled, distinct_rows = [], marts.distinct_rows
 
