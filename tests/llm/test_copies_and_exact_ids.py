@@ -31,6 +31,28 @@ def test_documents_that_hold_parts_of_a_passage_do_not_hide_its_copy(spark):
     assert sorted((r["doc_id"], r["other_doc_id"]) for r in found) == copies
 
 
+def test_every_word_of_a_copied_run_is_found_among_many_longer_neighbours(spark):
+    rng, rows = random.Random(7), []
+    for k in range(30):
+        words, after = _prose(rng, 50), _prose(rng, 30)
+        rows.append((100 * k, _prose(rng, 20) + words + _prose(rng, 20)))
+        for i in range(1, 13):  # these go on like the copy, but share 48 words with it at most
+            at = rng.randrange(3, 9)
+            rows.append((100 * k + i, _prose(rng, 20) + words[at:] + after[: at - 2] + _prose(rng, 20)))
+        rows.append((100 * k + 50, _prose(rng, 20) + words + after))
+    found = passages.shared_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")).collect()
+    texts, runs, want, got = dict(rows), set(), set(), set()
+    for i, words in rows:
+        here = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
+        want |= {(i, at + n) for at, run in enumerate(here) if run in runs for n in range(50)}
+        runs.update(here)
+    for r in found:
+        got |= {(r["doc_id"], at) for at in range(r["start_word"], r["end_word"])}
+        if r["similarity"] == 1:
+            assert texts[r["doc_id"]][r["start_word"] : r["end_word"]] == texts[r["other_doc_id"]][r["other_start_word"] : r["other_end_word"]]
+    assert len(want) == 1500 and want <= got
+
+
 def test_seeds_cut_into_parts_keep_their_partners():
     rng = np.random.default_rng(3)
     rows = np.stack([rng.integers(0, 4, 3000), rng.integers(0, 9, 3000), rng.integers(0, 500, 3000), np.arange(3000)])
